@@ -1,52 +1,82 @@
-"""Exact and approximate percentiles over a column of many rows.
+"""Exact and approximate percentiles over many rows.
 
 The exact form is the linear interpolation at position (n-1)*p of the
-ascending values (0-based), the same definition as SQL ``PERCENTILE_CONT``.
-Instead of merging every value in one task, the values are globally ranked
-(see ``global_rank``) and only the one or two rows at the interpolation
-positions are kept.
+ascending values (0-based), the definition of SQL ``PERCENTILE_CONT``.
+Instead of merging every value of a group in one task, the values are
+globally ranked (see ``global_rank``; range partitioning splits even one
+huge group across tasks) and only the rows at the interpolation positions are
+kept, at most two per group and probability.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opstally.operators.ranking import global_rank
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
+    if not keys:
+        return F.lit(True)
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def grouped_exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
+                            probs: list[float], names: list[str] | None = None) -> DataFrame:
+    """Per group (null keys form their own group): ``n`` and one double
+    column per probability (``names`` or ``q0``, ``q1``, ...)."""
+    names = names or [f"q{i}" for i in range(len(probs))]
+    v = df.select(*group_cols, F.col(value_col).cast("double").alias("__v")).where(
+        F.col("__v").isNotNull())
+    ranked = global_rank(v, [*group_cols, "__v"], rank_col="__r")
+    stats = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
+                                            F.min("__r").alias("__first"))
+    s = stats.alias("s")
+    r = ranked.alias("r")
+    joined = r.join(s, _null_safe_on(r, s, group_cols)).select(
+        *[F.col(f"r.{k}").alias(k) for k in group_cols], "r.__v",
+        (F.col("r.__r") - F.col("s.__first")).alias("__k"), "s.n")
+    aggs = []
+    wanted = F.lit(False)
+    for name, p in zip(names, probs):
+        pos = (F.col("n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        wanted = wanted | (F.col("__k") == lo) | (F.col("__k") == hi)
+        frac = pos - lo
+        v_lo = F.max(F.when(F.col("__k") == lo, F.col("__v")))
+        v_hi = F.max(F.when(F.col("__k") == hi, F.col("__v")))
+        aggs.append((name, v_lo, v_hi, F.first(frac)))
+    picked = joined.where(wanted)
+    out = picked.groupBy(*group_cols, "n").agg(
+        *[x.alias(f"__{name}_{i}") for name, a, b, c in aggs
+          for i, x in enumerate((a, b, c))])
+    return out.select(*group_cols, "n", *[
+        (F.col(f"__{name}_0") + (F.col(f"__{name}_1") - F.col(f"__{name}_0"))
+         * F.col(f"__{name}_2")).alias(name) for name, *_ in aggs])
+
+
 def exact_percentiles(df: DataFrame, columns: list[str], p: float = 0.75) -> DataFrame:
     """One row with a double column ``p_<col>`` per input column.
 
-    Null values are ignored.  A column with no values gives null.
+    Null values are ignored; a column with no values gives null.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("m")).select("m.*").where(F.col("value").isNotNull())
-    ranked = global_rank(long, ["measure", "value"], rank_col="__r")
-    stats = ranked.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__r").alias("__first"))
-    pos = (F.col("__n") - 1) * F.lit(float(p))
-    stats = stats.select(
-        "measure", "__first",
-        F.floor(pos).cast("long").alias("__lo"), F.ceil(pos).cast("long").alias("__hi"),
-        (pos - F.floor(pos)).alias("__frac"))
-    picked = (ranked.join(F.broadcast(stats), "measure")
-              .withColumn("__k", F.col("__r") - F.col("__first"))
-              .where((F.col("__k") == F.col("__lo")) | (F.col("__k") == F.col("__hi"))))
-    per_measure = picked.groupBy("measure").agg(
-        F.max(F.when(F.col("__k") == F.col("__lo"), F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("__k") == F.col("__hi"), F.col("value"))).alias("v_hi"),
-        F.first("__frac").alias("frac"))
-    per_measure = per_measure.select(
-        "measure", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("t"))
-    wide = per_measure.groupBy().agg(*[
+        for c in columns])).alias("m")).select("m.*")
+    per = grouped_exact_quantiles(long, ["measure"], "value", [p], ["t"])
+    return per.groupBy().agg(*[
         F.max(F.when(F.col("measure") == c, F.col("t"))).alias(f"p_{c}") for c in columns])
-    return wide
 
 
 def approx_percentiles(df: DataFrame, columns: list[str], p: float = 0.75,
                        accuracy: int = 10000) -> DataFrame:
-    """One row of ``percentile_approx`` thresholds (rank error <= n/accuracy)."""
+    """One row of ``percentile_approx`` thresholds.
+
+    The sketch guarantees a rank error of at most n/accuracy; 10000 keeps it
+    within 0.01% of the rows, and the sketch size stays fixed as n grows.
+    """
     return df.agg(*[F.percentile_approx(F.col(c).cast("double"), p, accuracy).alias(f"p_{c}")
                     for c in columns])
