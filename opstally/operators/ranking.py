@@ -1,61 +1,109 @@
 """Global 1..N ranking without collapsing the data into one partition.
 
 ``row_number()`` over a window with no partition key moves every row into a
-single task.  Here the rows are range-partitioned on the full sort key (the
-tie-break columns included, so one heavily repeated score is still split
-across partitions), sorted inside each partition and checkpointed, which fixes
-the partition contents.  Each row's rank is its position inside its partition
-plus the number of rows in all earlier partitions; those per-partition counts
-form a table with one row per partition, which is what gets broadcast.
+single task.  Instead the rows are split into buckets that are contiguous in
+the sort order, by comparing the full sort key (tie-break columns included,
+so one heavily repeated score is still split across buckets) with literal
+bounds taken from a small sorted sample.  Each row's rank is its
+``row_number()`` inside its bucket plus the number of rows in all earlier
+buckets; those bucket sizes form a table with one row per bucket, which is
+what gets broadcast.
+
+Every step is a deterministic function of the data and the literal bounds,
+so a recomputed partition (for example after an executor is lost) yields the
+same ranks; nothing depends on partition ids or row arrival order.  Small
+inputs (at most ``rows_per_bucket`` rows) use a single bucket and skip the
+sample.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_KEY = "__rank_key"
+_BUCKET = "__rank_bucket"
+NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+           T.DecimalType)
+
+
+def _key_struct(df: DataFrame, order) -> Column:
+    """One struct whose ascending order is the requested order.
+
+    Descending columns must be numeric and are negated.  Struct ordering
+    places nulls first.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    fields = []
+    for i, item in enumerate(order):
+        name, direction = (item, "asc") if isinstance(item, str) else item
+        c = F.col(f"`{name}`")
+        if direction == "desc":
+            if not isinstance(types[name], NUMERIC):
+                raise ValueError(f"descending rank keys must be numeric: {name}")
+            c = -c
+        fields.append(c.alias(f"k{i}"))
+    return F.struct(*fields)
 
-from opstally.session import ensure_checkpoint_dir
 
-_PID = "__rank_pid"
-_MID = "__rank_mid"
+def _bounds(keyed: DataFrame, n: int, buckets: int, per_bucket_sample: int = 64) -> list:
+    """Sorted literal bounds splitting the key order into ``buckets`` parts."""
+    fraction = min(1.0, per_bucket_sample * buckets / max(n, 1))
+    sample = (keyed.select(_KEY).sample(fraction=fraction, seed=17).orderBy(_KEY)
+              .collect())  # about per_bucket_sample * buckets rows, independent of n
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    picks, last = [], None
+    for b in range(1, buckets):
+        row = sample[min(len(sample) - 1, int(b * step))][_KEY]
+        if row != last:
+            picks.append(row)
+            last = row
+    return picks
 
 
-def _sort_columns(order) -> list[Column]:
-    cols = []
-    for item in order:
-        if isinstance(item, Column):
-            cols.append(item)
-        elif isinstance(item, tuple):
-            name, direction = item
-            c = F.col(name)
-            cols.append(c.desc_nulls_last() if direction == "desc" else c.asc_nulls_last())
-        else:
-            cols.append(F.col(item).asc_nulls_last())
-    return cols
+def _bucket_expr(key_type: T.StructType, bounds: list) -> Column:
+    if not bounds:
+        return F.lit(0)
+    terms = []
+    for bound in bounds:
+        lit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                         for v, f in zip(bound, key_type.fields)])
+        terms.append(F.when(F.col(_KEY) > lit, F.lit(1)).otherwise(F.lit(0)))
+    expr = terms[0]
+    for t in terms[1:]:
+        expr = expr + t
+    return expr
 
 
 def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
-                num_partitions: int | None = None) -> DataFrame:
+                rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Add ``rank_col`` = 1..N following ``order``.
 
     ``order`` lists column names (ascending) or ``(name, 'desc')`` pairs and
     must be a total order (end with the row key) for the ranks to be fixed.
+    The input is persisted because it is read for the row count, the sample
+    and the ranking itself.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    cols = _sort_columns(order)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    indexed = ordered.select(
-        "*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_MID))
-    sizes = indexed.groupBy(_PID).agg(F.count(F.lit(1)).alias("__rank_n"))
+    keyed = df.withColumn(_KEY, _key_struct(df, order)).persist(StorageLevel.MEMORY_AND_DISK)
+    n = keyed.count()
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    key_type = keyed.schema[_KEY].dataType
+    bounds = _bounds(keyed, n, buckets) if buckets > 1 else []
+    b = keyed.withColumn(_BUCKET, _bucket_expr(key_type, bounds))
+    sizes = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__rank_n"))
     offsets = sizes.select(
-        _PID,
-        (F.sum("__rank_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__rank_offset"))
-    offsets = offsets.select(_PID, F.coalesce("__rank_offset", F.lit(0)).alias("__rank_offset"))
-    local_index = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    ranked = (indexed.join(F.broadcast(offsets), _PID)
-              .withColumn(rank_col, (F.col("__rank_offset") + local_index + 1).cast("int"))
-              .drop(_PID, _MID, "__rank_offset"))
+        _BUCKET,
+        F.coalesce(F.sum("__rank_n").over(
+            Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__rank_offset"))  # one row per bucket: bounded by the bucket count
+    w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
+    ranked = (b.join(F.broadcast(offsets), _BUCKET)
+              .withColumn(rank_col, (F.col("__rank_offset") + F.row_number().over(w)).cast("int"))
+              .drop(_KEY, _BUCKET, "__rank_offset"))
     return ranked

@@ -73,7 +73,7 @@ def run_inventory_analysis(spark: SparkSession, base_dir: str, out_dir: str,
     """Write the six inventory reports under ``out_dir``; return the manifest."""
     f = check_input_contracts(spark, base_dir)
     run = InventoryRun(f["product_master"], f["inventory_snapshot"], f["stock_movements"],
-                       f["sku_orders"], f["cycle_counts"]).persist_shared()
+                       f["sku_orders"], f["cycle_counts"])
     source_checks = (q.source_required_and_unique(run).select(*q.CHECK_COLUMNS)
                      .unionByName(q.source_reference_checks(run))
                      .unionByName(q.shipment_and_volume_checks(run)))

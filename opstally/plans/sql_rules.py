@@ -124,8 +124,10 @@ def stockout_report_sql(repl_sql: DataFrame) -> DataFrame:
     """Critical then High SKUs, by days of supply (nulls last), then SKU."""
     rows = repl_sql.where(F.col("replenishment_tier").isin("Critical", "High")).select(
         *SQL_STOCKOUT_COLUMNS,
-        F.when(F.col("replenishment_tier") == "Critical", 1).otherwise(2).alias("__t"))
-    ranked = global_rank(rows, ["__t", "days_of_supply", "sku"], rank_col="report_order")
+        F.when(F.col("replenishment_tier") == "Critical", 1).otherwise(2).alias("__t"),
+        F.col("days_of_supply").isNull().cast("int").alias("__dos_null"))
+    ranked = global_rank(rows, ["__t", "__dos_null", "days_of_supply", "sku"],
+                         rank_col="report_order")
     return ranked.select("report_order", *SQL_STOCKOUT_COLUMNS)
 
 
