@@ -74,10 +74,20 @@ class VersionedTable:
         return self.spark.read.parquet(self.current_path)
 
     def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version, then switch readers to it."""
+        """Write ``df`` as the next version, then switch readers to it.
+
+        Each attempt writes into its own new folder; if the write fails, that
+        folder (made by this call) is removed and the current version stays.
+        """
         nxt = self.version + 1
-        path = f"{self.root}/v{nxt:06d}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.root}/v{nxt:06d}-{uuid.uuid4().hex[:8]}"
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        except Exception:
+            target = self._Path(path)
+            if self._fs.exists(target):
+                self._fs.delete(target, True)
+            raise
         self._write_pointer({"version": nxt, "path": path})
         return self.read()
 
