@@ -196,3 +196,11 @@ def inventory_publication_gate_job(spark: SparkSession, base_dir: str) -> DataFr
 
     root = scratch_path(spark, "inventory-publication")
     return gate_and_publish(spark, base_dir, f"{root}/staging", f"{root}/published")
+
+
+def cycle_count_team_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inv.cycle_count_team_performance(Tables(spark, base_dir).cycle_counts)
+
+
+def movement_posting_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inv.movement_posting_lag(Tables(spark, base_dir).stock_movements)
