@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opstally.session import ensure_checkpoint_dir
+
 _KEY = "__rank_key"
 _BUCKET = "__rank_bucket"
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -87,10 +88,13 @@ def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
 
     ``order`` lists column names (ascending) or ``(name, 'desc')`` pairs and
     must be a total order (end with the row key) for the ranks to be fixed.
-    The input is persisted because it is read for the row count, the sample
-    and the ranking itself.
+    The keyed input is checkpointed (written once to the shared checkpoint
+    folder) because it is read for the row count, the sample and the ranking
+    itself; this also cuts the lineage, so a lost executor recomputes nothing
+    upstream.
     """
-    keyed = df.withColumn(_KEY, _key_struct(df, order)).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
+    keyed = df.withColumn(_KEY, _key_struct(df, order)).checkpoint(eager=True)
     n = keyed.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     key_type = keyed.schema[_KEY].dataType

@@ -130,8 +130,9 @@ def load_finance_database(spark: SparkSession, paths: dict[str, str], as_of=AS_O
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
-    counts = counts.persist()
-    counts.count()  # fails here when a value does not cast
+    # Evaluated now (three rows), so a value that does not cast fails the load
+    # before any view is registered.
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
     fin.register_finance_views(spark, loaded["sales_orders"], loaded["cash_receipts"],
                                loaded["operating_expenses"], as_of)
     return counts

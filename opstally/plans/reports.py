@@ -10,7 +10,6 @@ whether the written set may be published.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +126,7 @@ def gate_and_publish(spark: SparkSession, base_dir: str, staging_dir: str,
     outputs = read_outputs(spark, staging_dir)
     expected = expected_rows(spark, base_dir)
     contract = {name: (REPORT_COLUMNS[name], expected[name]) for name in REPORT_COLUMNS}
-    gate = q.publication_gate(spark, outputs, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    gate = q.publication_gate(spark, outputs, contract)
     if gate.where(~F.col("gate_passed")).isEmpty():
         for name, df in outputs.items():
             df.write.mode("errorifexists").option("header", "true").csv(f"{publish_dir}/{name}")

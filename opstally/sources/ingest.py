@@ -163,7 +163,9 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> tuple[dict[str, DataFr
     tables (also registered as temp views, with '-' written as '_') and a summary
     ``(table_name, row_count, column_count)``.
     """
-    cells = read_workbook_cells(spark, folder).persist()
+    # Parsed once and written to the checkpoint folder: every sheet's table
+    # and the summary read the same cells.
+    cells = read_workbook_cells(spark, folder).checkpoint(eager=True)
     header_row = cells.groupBy("file", "sheet").agg(F.min("row").alias("__h"))
     c = cells.join(header_row, ["file", "sheet"])
     headers = c.where(F.col("row") == F.col("__h")).select(

@@ -20,6 +20,7 @@ def data_root() -> str:
 def spark():
     builder = (SparkSession.builder.master("local[8]").appName("opstally-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
