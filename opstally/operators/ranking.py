@@ -68,13 +68,20 @@ def _bounds(keyed: DataFrame, n: int, buckets: int, per_bucket_sample: int = 64)
     return picks
 
 
+def _literal(value, data_type) -> Column:
+    """A typed literal, struct values included (built field by field)."""
+    if isinstance(data_type, T.StructType):
+        return F.struct(*[_literal(v, f.dataType).alias(f.name)
+                          for v, f in zip(value, data_type.fields)])
+    return F.lit(value).cast(data_type)
+
+
 def _bucket_expr(key_type: T.StructType, bounds: list) -> Column:
     if not bounds:
         return F.lit(0)
     terms = []
     for bound in bounds:
-        lit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                         for v, f in zip(bound, key_type.fields)])
+        lit = _literal(bound, key_type)
         terms.append(F.when(F.col(_KEY) > lit, F.lit(1)).otherwise(F.lit(0)))
     expr = terms[0]
     for t in terms[1:]:
@@ -95,6 +102,12 @@ def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
     """
     ensure_checkpoint_dir(df.sparkSession)
     keyed = df.withColumn(_KEY, _key_struct(df, order)).checkpoint(eager=True)
+    # The checkpoint fixes every partition's rows and their order, so the row
+    # id below is stable across recomputation.  As the last key field it makes
+    # the key unique: even a block of identical keys (a hot group with one
+    # repeated value) can be split between buckets.
+    keyed = keyed.withColumn(_KEY, F.struct(
+        F.col(_KEY).alias("k"), F.monotonically_increasing_id().alias("row_id")))
     n = keyed.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     key_type = keyed.schema[_KEY].dataType

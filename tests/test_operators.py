@@ -92,3 +92,17 @@ def test_histogram_puts_the_maximum_in_the_last_bin(spark):
 def test_slice_rows_filter_forms(spark, value, expected):
     df = spark.createDataFrame([("a",), ("a",), ("b",), ("c",)], "k string")
     assert slice_rows(df, {"k": value}).count() == expected
+
+
+def test_global_rank_splits_identical_keys_between_buckets(spark):
+    # one value repeated by a third of the rows, as a hot group would be
+    rows = [("g", 1.0) if i % 3 == 0 else ("g", float(i)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, y double").repartition(4)
+    ranked = global_rank(df, ["g", "y"], rank_col="r", rows_per_bucket=100)
+    from pyspark.sql import functions as F
+    got = ranked.orderBy("r").collect()
+    assert [r["r"] for r in got] == list(range(1, 1501))
+    assert [r["y"] for r in got] == sorted(y for _, y in rows)
+    q = grouped_exact_quantiles(df, ["g"], "y", [0.5], ["m"]).first()
+    ys = sorted(y for _, y in rows)
+    assert q["m"] == pytest.approx((ys[749] + ys[750]) / 2)
