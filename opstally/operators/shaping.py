@@ -87,3 +87,22 @@ def equal_width_bins(df: DataFrame, value: str, bins: int = 30,
         F.when(F.col("__hi") == F.col("__lo"), F.col("__hi"))
         .otherwise(F.col("__lo") + F.col("bin") * w).alias("bin_high"),
         "entries")
+
+
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows ordered by the first column, then the others,
+    ascending with nulls last (a fixed set even with repeated values)."""
+    order = [F.col(f"`{c}`").asc_nulls_last() for c in df.columns]
+    return df.orderBy(*order).limit(n)
+
+
+def drop_empty_rows(df: DataFrame) -> DataFrame:
+    """Drop rows that are null in every column."""
+    return df.na.drop(how="all")
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop columns with no non-null value (one aggregate decides which)."""
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}")
+                      for i, c in enumerate(df.columns)]).first()
+    return df.select(*[F.col(f"`{c}`") for i, c in enumerate(df.columns) if counts[f"c{i}"] > 0])

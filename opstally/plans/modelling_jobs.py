@@ -43,3 +43,9 @@ def bulk_delete_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                   table_path(base_dir, "sku_orders"))
     current = table.read()
     return delete_keys(table, "order_id", current.where(F.col("shipped_qty") == 0))
+
+
+def table_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from opstally.operators.shaping import preview
+
+    return preview(Tables(spark, base_dir).stock_movements, 10)

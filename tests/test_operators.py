@@ -106,3 +106,11 @@ def test_global_rank_splits_identical_keys_between_buckets(spark):
     q = grouped_exact_quantiles(df, ["g"], "y", [0.5], ["m"]).first()
     ys = sorted(y for _, y in rows)
     assert q["m"] == pytest.approx((ys[749] + ys[750]) / 2)
+
+
+def test_empty_rows_and_columns_are_dropped(spark):
+    from opstally.operators.shaping import drop_empty_columns, drop_empty_rows
+    df = spark.createDataFrame([("a", None, 1), (None, None, None), ("b", None, None)],
+                               "x string, y string, z int")
+    cleaned = drop_empty_columns(drop_empty_rows(df))
+    assert cleaned.columns == ["x", "z"] and cleaned.count() == 2
