@@ -44,12 +44,17 @@ def build_session(app_name: str = "opstally", master: str | None = None,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder named by ``spark.checkpoint.dir`` is used as is.  Only when
-    the session has none (a local test session) is a fresh local folder
-    created and set.
+    The folder named by ``spark.checkpoint.dir`` is used as is.  Only a local
+    session without one (as in tests) gets a fresh local folder; on a cluster
+    a missing setting is an error, since executors cannot share a
+    machine-local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster "
+                             "(for example on HDFS or object storage)")
         current = tempfile.mkdtemp(prefix="opstally-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:

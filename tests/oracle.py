@@ -19,10 +19,31 @@ def duck_connection(table_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _family(type_name: str) -> str:
+    t = type_name.lower()
+    if t.startswith("decimal"):
+        return "decimal"
+    if any(k in t for k in ("tinyint", "smallint", "bigint", "hugeint", "integer", "int", "long",
+                            "short", "byte")):
+        return "integer"
+    if any(k in t for k in ("double", "float", "real")):
+        return "float"
+    if t.startswith("timestamp"):
+        return "timestamp"
+    if t == "date":
+        return "date"
+    if t.startswith("bool"):
+        return "boolean"
+    if t in ("varchar", "string"):
+        return "text"
+    return t
+
+
 def duck_rows(table_dir: str, sql: str, columns: list[str] | None = None):
     con = duck_connection(table_dir)
     rel = con.sql(sql)
     names = [d[0] for d in rel.description]
+    duck_rows.last_types = [str(t) for t in rel.types]
     rows = rel.fetchall()
     con.close()
     if columns is not None:
@@ -71,6 +92,9 @@ def assert_same_rows(spark_df, table_dir: str, sql: str, max_show: int = 5):
     got = normalized(tuple(r) for r in spark_df.collect())
     names, exp_rows = duck_rows(table_dir, sql)
     assert names == cols, f"columns differ: spark {cols} vs sql {names}"
+    spark_types = [_family(f.dataType.simpleString()) for f in spark_df.schema.fields]
+    sql_types = [_family(t) for t in duck_rows.last_types]
+    assert spark_types == sql_types, f"column types differ: spark {spark_types} vs sql {sql_types}"
     exp = normalized(exp_rows)
     assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs sql {len(exp)}"
     bad = []
