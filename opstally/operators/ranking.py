@@ -77,16 +77,19 @@ def _literal(value, data_type) -> Column:
 
 
 def _bucket_expr(key_type: T.StructType, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    terms = []
-    for bound in bounds:
-        lit = _literal(bound, key_type)
-        terms.append(F.when(F.col(_KEY) > lit, F.lit(1)).otherwise(F.lit(0)))
-    expr = terms[0]
-    for t in terms[1:]:
-        expr = expr + t
-    return expr
+    """Number of bounds strictly below the row's key, as a balanced
+    comparison tree (about log2(len(bounds)) comparisons per row)."""
+    lits = [_literal(b, key_type) for b in bounds]
+    key = F.col(_KEY)
+
+    def tree(lo: int, hi: int) -> Column:
+        # the answer lies in [lo, hi]; bounds[lo:hi] are still undecided
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > lits[mid], tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(lits))
 
 
 def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
