@@ -8,7 +8,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from opstally.operators.quantiles import approx_percentiles, grouped_exact_quantiles
 from opstally.operators.ranking import global_rank
@@ -99,7 +98,6 @@ def test_global_rank_splits_identical_keys_between_buckets(spark):
     rows = [("g", 1.0) if i % 3 == 0 else ("g", float(i)) for i in range(1500)]
     df = spark.createDataFrame(rows, "g string, y double").repartition(4)
     ranked = global_rank(df, ["g", "y"], rank_col="r", rows_per_bucket=100)
-    from pyspark.sql import functions as F
     got = ranked.orderBy("r").collect()
     assert [r["r"] for r in got] == list(range(1, 1501))
     assert [r["y"] for r in got] == sorted(y for _, y in rows)
