@@ -271,3 +271,27 @@ def register_finance_views(spark, sales: DataFrame, receipts: DataFrame,
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+def receivables_by_payment_terms(sales: DataFrame, receipts: DataFrame,
+                                 as_of="2024-12-31") -> DataFrame:
+    """Open balances on ``as_of`` per payment terms: orders booked by then,
+    receipts received by then, overdue once past the due date."""
+    d = _as_date(as_of)
+    orders = (order_economics(sales).where(F.col("order_date") <= F.lit(d))
+              .groupBy("order_id", "order_date", "payment_terms_days")
+              .agg(_sum0("revenue").alias("value")))
+    j = orders.join(_order_receipts(receipts, d), "order_id", "left").select(
+        "payment_terms_days",
+        (F.col("value") - F.coalesce("total_collected", F.lit(0))).cast(MONEY).alias("open"),
+        F.datediff(F.lit(d), F.date_add("order_date", F.col("payment_terms_days"))).alias("late"))
+    open_rows = j.where(F.col("open") > 0)
+    a = open_rows.groupBy("payment_terms_days").agg(
+        F.count(F.lit(1)).alias("open_orders"),
+        _sum0("open").alias("open_balance"),
+        _sum0(F.when(F.col("late") > 0, F.col("open"))).alias("overdue_balance"))
+    return a.select(
+        "payment_terms_days", "open_orders", "open_balance", "overdue_balance",
+        F.round(F.lit(100.0) * F.try_divide(F.col("overdue_balance").cast("double"),
+                                            F.col("open_balance").cast("double")), 2)
+        .alias("overdue_share_pct"))

@@ -136,3 +136,8 @@ def load_finance_database(spark: SparkSession, paths: dict[str, str], as_of=AS_O
     fin.register_finance_views(spark, loaded["sales_orders"], loaded["cash_receipts"],
                                loaded["operating_expenses"], as_of)
     return counts
+
+
+def receivables_by_payment_terms_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s, r, _ = _t(spark, base_dir)
+    return fin.receivables_by_payment_terms(s, r, AS_OF)

@@ -204,3 +204,7 @@ def cycle_count_team_performance_job(spark: SparkSession, base_dir: str) -> Data
 
 def movement_posting_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.movement_posting_lag(Tables(spark, base_dir).stock_movements)
+
+
+def inventory_accuracy_by_zone_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inv.inventory_accuracy_by_zone(_run(spark, base_dir).pairs)

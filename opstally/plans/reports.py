@@ -48,10 +48,9 @@ REPORT_COLUMNS = {
     "data_quality_checks": q.CHECK_COLUMNS,
 }
 
-DEFAULT_NOTES = [
-    ("synthetic_data_disclaimer", "statement", "Inputs are generated test data."),
-    ("data_safety_statement", "statement", "No personal or confidential data is included."),
-]
+# Statement rows a caller may append to the KPI table, for example:
+# [("data_source_statement", "statement", "Source: nightly warehouse extract")].
+DEFAULT_NOTES: list[tuple[str, str, str]] = []
 
 
 def check_input_contracts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -110,17 +110,23 @@ FROM rq WHERE action_flag = 'Y'),
 ch AS (
   SELECT sku, location,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y') AS BIGINT) AS count_records,
+
+')) = 'Y') AS BIGINT) AS count_records,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(completed_flag, ' 	
-')) = 'Y') AS BIGINT) AS completed_count,
+
+')) = 'Y') AS BIGINT) AS completed_count,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(completed_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(recount_flag, ' 	
-')) = 'Y') AS BIGINT) AS recount_count
+
+')) = 'Y') AS BIGINT) AS recount_count
   FROM cycle_counts WHERE sku IS NOT NULL AND location IS NOT NULL GROUP BY sku, location),
 vol AS (
   SELECT sku, location, COUNT(*) AS transaction_volume
@@ -309,7 +315,7 @@ locs AS (SELECT COUNT(DISTINCT location) AS n FROM latest)
   UNION ALL SELECT 'cycle_count_queue', (SELECT COUNT(*) FROM cq), 2
   UNION ALL SELECT 'stockout_risk_report', (SELECT COUNT(*) FROM so), 3
   UNION ALL SELECT 'location_variance_summary', (SELECT n FROM locs), 4
-  UNION ALL SELECT 'kpi_summary', 31, 5
+  UNION ALL SELECT 'kpi_summary', 29, 5
   UNION ALL SELECT 'data_quality_checks', 26, 6),
 g AS (
   SELECT output_name, true AS present, true AS columns_complete, CAST(rows_expected AS BIGINT) AS rows_expected,
