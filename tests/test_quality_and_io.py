@@ -156,3 +156,31 @@ def test_versioned_append_is_all_or_nothing_and_delete_keeps_null_keys(spark, sc
                                        ("cash-receipts (v2)", "cash_receipts_v2"), ("_a__b_", "a__b")])
 def test_table_names_from_file_stems(stem, name):
     assert table_name_from_stem(stem) == name
+
+
+def test_kpi_cards_fail_on_missing_or_repeated_metric(spark):
+    from opstally.plans.inventory import KPI_CARDS, kpi_cards
+    schema = "metric_name string, metric_value double, metric_unit string, calculation_note string"
+    rows = [(n, 1.0, "u", "n") for n, _, _ in KPI_CARDS]
+    checks = spark.createDataFrame([("c", "PASS", 0, "")],
+                                   "check_name string, status string, records_affected long, details string")
+    cards = kpi_cards(spark.createDataFrame(rows, schema), checks).orderBy("card_order").collect()
+    assert [c["card_order"] for c in cards] == list(range(1, 11))
+    assert cards[-1]["display_value"] == "1 / 1"
+    with pytest.raises(ValueError):
+        kpi_cards(spark.createDataFrame(rows[1:], schema), checks)
+    with pytest.raises(ValueError):
+        kpi_cards(spark.createDataFrame(rows + rows[:1], schema), checks)
+
+
+def test_failed_gate_publishes_nothing(spark, sf0001, scratch):
+    from opstally.plans.reports import gate_and_publish
+    from opstally.sources.csv import path_exists
+    staging, published = os.path.join(scratch, "staging"), os.path.join(scratch, "published")
+    gate = {r["output_name"]: r for r in gate_and_publish(spark, sf0001, staging, published).collect()}
+    assert set(gate) == {"replenishment_queue", "cycle_count_queue", "stockout_risk_report",
+                         "location_variance_summary", "kpi_summary", "data_quality_checks"}
+    assert all(r["present"] and r["columns_complete"] for r in gate.values())
+    if not gate["data_quality_checks"]["rows_ok"]:
+        assert all(r["gate_passed"] is False for r in gate.values())
+        assert not path_exists(spark, published)
