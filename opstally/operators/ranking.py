@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,14 +104,17 @@ def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
     upstream.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    keyed = df.withColumn(_KEY, _key_struct(df, order)).checkpoint(eager=True)
+    rows = Observation("rank_input_rows")
+    keyed = (df.withColumn(_KEY, _key_struct(df, order))
+             .observe(rows, F.count(F.lit(1)).alias("n"))
+             .checkpoint(eager=True))
     # The checkpoint fixes every partition's rows and their order, so the row
     # id below is stable across recomputation.  As the last key field it makes
     # the key unique: even a block of identical keys (a hot group with one
     # repeated value) can be split between buckets.
     keyed = keyed.withColumn(_KEY, F.struct(
         F.col(_KEY).alias("k"), F.monotonically_increasing_id().alias("row_id")))
-    n = keyed.count()
+    n = rows.get["n"]  # counted while the checkpoint was written
     buckets = max(1, math.ceil(n / rows_per_bucket))
     key_type = keyed.schema[_KEY].dataType
     bounds = _bounds(keyed, n, buckets) if buckets > 1 else []
