@@ -106,3 +106,15 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}")
                       for i, c in enumerate(df.columns)]).first()
     return df.select(*[F.col(f"`{c}`") for i, c in enumerate(df.columns) if counts[f"c{i}"] > 0])
+
+
+def missing_values(df: DataFrame, column: str, required: list) -> DataFrame:
+    """The required values that never occur in ``column`` (exact match).
+
+    The observed side is reduced to the required values first, so the
+    set difference touches at most ``len(required)`` rows per partition.
+    """
+    spark = df.sparkSession
+    wanted = spark.createDataFrame([(v,) for v in required], [column])
+    seen = df.where(F.col(column).isin(list(required))).select(column).distinct()
+    return wanted.subtract(seen)

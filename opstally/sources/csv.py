@@ -97,3 +97,10 @@ def write_report(df: DataFrame, path: str, order: list | None = None,
      .option("nullValue", "").option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
     return df.sparkSession.read.option("header", "true").csv(path).count()
+
+
+def read_inferred(spark: SparkSession, path: str, null_token: str = "NA") -> DataFrame:
+    """Headered CSV with inferred column types; ``null_token`` and empty
+    fields read as null (otherwise 'NA' would keep a numeric column as text)."""
+    return (spark.read.option("header", "true").option("inferSchema", "true")
+            .option("nullValue", null_token).csv(path))

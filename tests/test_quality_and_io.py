@@ -184,3 +184,19 @@ def test_failed_gate_publishes_nothing(spark, sf0001, scratch):
     if not gate["data_quality_checks"]["rows_ok"]:
         assert all(r["gate_passed"] is False for r in gate.values())
         assert not path_exists(spark, published)
+
+
+def test_inferred_read_nulls_na_tokens(spark, scratch):
+    from opstally.sources.csv import read_inferred
+    path = os.path.join(scratch, "athletes.csv")
+    _write_csv(path, "Name,Age\nA,23\nB,NA\nC,\n")
+    df = read_inferred(spark, path)
+    assert dict(df.dtypes)["Age"] == "int"
+    assert [r["Age"] for r in df.orderBy("Name").collect()] == [23, None, None]
+
+
+def test_missing_required_values(spark):
+    from opstally.operators.shaping import missing_values
+    df = spark.createDataFrame([("PICK",), ("pick",), ("RECEIPT",), (None,)], "t string")
+    got = sorted(r["t"] for r in missing_values(df, "t", ["RECEIPT", "PICK", "RETURN"]).collect())
+    assert got == ["RETURN"]
