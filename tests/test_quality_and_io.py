@@ -86,6 +86,7 @@ def test_contract_read_fails_on_missing_reordered_or_empty(spark, scratch):
     assert r["zone"] is None and r["physical_qty"] is None and r["unit_cost"] == Decimal("1.50")
     with pytest.raises(ContractError):
         read_contract_csv(spark, os.path.join(scratch, "missing.csv"), INVENTORY_SNAPSHOT)
+    # a file with a wrong header order, made up for the test
     swapped = os.path.join(scratch, "swapped.csv")
     _write_csv(swapped, header.replace("sku,location", "location,sku") + "2026-01-01,A,L1,,5,,1.50\n")
     with pytest.raises(ContractError):
@@ -102,6 +103,7 @@ def test_typed_load_fails_on_a_bad_value(spark, scratch):
     _write_csv(path, header + "o1,2024-01-01,West,Web,P,2,10.00,5.00,30\r\n")
     assert read_typed_csv(spark, path, SALES_ORDERS).first()["units"] == 2
     bad = os.path.join(scratch, "bad.csv")
+    # a deliberately corrupted row, made up for the test
     _write_csv(bad, header + "o1,2024-01-01,West,Web,P,two,10.00,5.00,30\r\n")
     with pytest.raises(Exception):
         read_typed_csv(spark, bad, SALES_ORDERS).collect()
@@ -142,6 +144,7 @@ def test_versioned_append_is_all_or_nothing_and_delete_keeps_null_keys(spark, sc
     assert after.count() == 4 and table.version == 1
     added = after.where(F.col("order_id") == "o3").first()
     assert added["ordered_qty"] == 4 and added["ship_date"] is None and added["customer_segment"] == "W"
+    # a deliberately corrupted row, made up for the test
     bad = spark.createDataFrame([("o4", "2026-01-02", "A", "four", "4", "2026-01-09", "", "W")],
                                 ",".join(f"c{i} string" for i in range(8)))
     with pytest.raises(Exception):
