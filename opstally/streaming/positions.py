@@ -6,7 +6,7 @@ greater (snapshot_date, system_qty, physical_qty) wins.  The merge is a
 maximum, so it is order-independent and idempotent: replaying a batch, or
 merging days out of order, gives the same table.  Every merge writes a new
 version of the table (see ``VersionedTable``); readers switch once it has
-committed.  The stream driver uses ``foreachBatch`` with a checkpoint, so a
+committed.  The streaming job uses ``foreachBatch`` with a checkpoint, so a
 restart resumes with the next unprocessed batch.
 """
 
