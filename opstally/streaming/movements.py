@@ -36,11 +36,23 @@ def _epoch_writer(result_dir: str):
 
 
 def run_movement_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                        result_dir: str, files_per_batch: int = 1):
-    """Process everything available now, then stop (``availableNow``)."""
-    query = (movement_count_stream(spark, source_dir, files_per_batch).writeStream
-             .outputMode("update").option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(_epoch_writer(result_dir)).trigger(availableNow=True).start())
+                        result_dir: str, files_per_batch: int = 1,
+                        state_partitions: int | None = None):
+    """Process everything available now, then stop (``availableNow``).
+
+    ``state_partitions`` sets how many state-store partitions hold the
+    per-pair counts (default: the cluster's default parallelism).  It is fixed
+    into the checkpoint when the query first starts; later restarts keep it.
+    """
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        query = (movement_count_stream(spark, source_dir, files_per_batch).writeStream
+                 .outputMode("update").option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(_epoch_writer(result_dir)).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return query
 
