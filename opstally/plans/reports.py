@@ -77,7 +77,7 @@ def run_inventory_analysis(spark: SparkSession, base_dir: str, out_dir: str,
                      .unionByName(q.shipment_and_volume_checks(run)))
     source_rows = source_checks.collect()  # 17 rows, computed before any queue
     checks = spark.createDataFrame(source_rows, source_checks.schema).unionByName(
-        q.queue_output_checks(run))
+        q.queue_output_checks(run, count_queue_columns=REPORT_COLUMNS["cycle_count_queue"]))
     reports = {
         "replenishment_queue": (run.replenishment, [F.col("priority_rank")], False),
         "cycle_count_queue": (run.count_queue, [F.col("priority_rank")], False),
