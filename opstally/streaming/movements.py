@@ -2,10 +2,10 @@
 
 The stream aggregates ``count(*)`` by (sku, location) in the state store
 (``update`` output mode), and every micro-batch writes the pairs it changed
-into its own epoch folder of the result table.  The checkpoint makes a
-restart resume exactly where it stopped: a replayed epoch rewrites the same
-folder with the same rows, so nothing is lost or counted twice.  The current
-table is the newest epoch's value of each pair.
+into a new epoch folder of the result table.  The checkpoint makes a
+restart resume exactly where it stopped: a replayed epoch writes the same
+rows again into another folder, and since each pair takes its value from the
+newest epoch, nothing is lost or counted twice.  No folder is ever replaced.
 
 Counts never expire, so no watermark is set and late rows (posted days after
 the movement) are counted like any other; the state holds one row per pair.
@@ -13,6 +13,8 @@ the movement) are counted like any other; the state holds one row per pair.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,11 @@ def movement_count_stream(spark: SparkSession, source_dir: str,
 
 def _epoch_writer(result_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
+        # Each attempt gets its own new folder.  A replayed epoch (after a
+        # restart) carries the same counts, so readers may see both copies.
+        folder = f"{result_dir}/epoch-{int(epoch_id):09d}-{uuid.uuid4().hex[:8]}"
         (batch.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
-         .write.mode("overwrite").parquet(f"{result_dir}/epoch={int(epoch_id):09d}"))
+         .write.mode("errorifexists").parquet(folder))
     return write
 
 
@@ -59,6 +64,6 @@ def run_movement_counts(spark: SparkSession, source_dir: str, checkpoint_dir: st
 
 def current_movement_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     """The result table: each pair's count from the newest epoch that has it."""
-    epochs = spark.read.parquet(result_dir)
+    epochs = spark.read.option("recursiveFileLookup", "true").parquet(result_dir)
     return epochs.groupBy("sku", "location").agg(
         F.max_by("transaction_volume", "epoch").alias("transaction_volume"))
