@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-SEGMENT_BYTES = 4_000_000
+SEGMENT_BYTES = 1_000_000
+SLICE_BYTES = 2_000_000
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -125,7 +126,7 @@ def window_hashes(words: np.ndarray, first_word: np.ndarray, size: int,
     return mix(span_hashes(words, at, ends) + (ends - at).astype(np.uint64)), text, start
 
 
-def byte_slices(batch: pa.RecordBatch, column: str, limit: int = SEGMENT_BYTES,
+def byte_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES,
                 rows: int = 60_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text each.
 

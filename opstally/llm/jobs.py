@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.llm import byte_bpe
+from opstally.llm.language_id import identify_languages, train_language_model
 from opstally.llm.near_duplicates import near_duplicates
+from opstally.llm.packing import pack_documents
 from opstally.llm.repeated_passages import remove_repeated_passages
 from opstally.llm.token_counts import count_tokens
-from opstally.llm.winnowing import fingerprint_documents
+from opstally.llm.vector_search import nearest_neighbours
+from opstally.llm.warc import read_archives, write_archives
+from opstally.session import scratch_path
 from opstally.sources.tables import read_table
 
 
@@ -31,11 +35,6 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Winnowing fingerprint of each document, an edit of it and its neighbour."""
-    return fingerprint_documents(read_table(spark, base_dir, "documents"))
-
-
 def _tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -57,3 +56,45 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     return count_tokens(read_table(spark, base_dir, "documents"), definition)
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter is held out of training."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    model = train_language_model(docs, usable=~held_out)
+    return (identify_languages(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def count_words(text: str) -> Column:
+    """White-space separated words of a text column, 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
+def folded_text(text: str) -> Column:
+    """Hash of a text without regard to case and white space."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.trim(text)), r"\s+", " "))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents packed into sequences of 4096 words.
+
+    Documents of one source, or with the same text but for case and white
+    space, are kept apart.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    return pack_documents(docs, count_words("text"), F.col("source"), folded_text("text"), capacity=4096)
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_table(spark, base_dir, "pages"), folder)
+    return read_archives(spark, folder).drop("payload", "url")

@@ -26,6 +26,7 @@ from opstally.llm.superminhash import band_keys, signatures
 
 SIGNATURE = 96
 BAND_ROWS = 4
+CELLS = 32
 
 
 def _distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,11 +103,44 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sided.select("a", "b", "sa", "sb").mapInArrow(_similar(percent), "a long, b long")
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in one bucket that may still be similar.
+def _rare_shingles(percent: int):
+    """Per set: the shingles that a similar set must share one of, and a sketch.
 
-    With its shingles ordered from rare to common, a set of n shares one of the
+    With shingles ordered from rare to common, a set of n shares one of the
     first n - ceil(percent * n / 100) + 1 with any set that is similar enough.
+    ``own`` counts the shingles that no other set has; they come first in that
+    order.  The others are counted in cells by hash value.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("n").to_numpy().astype(np.int64)
+            shared = batch.column("shared")
+            items = shared.flatten()
+            df, shingle = (items.field(name).to_numpy() for name in ("df", "shingle"))
+            counts = np.diff(shared.offsets.to_numpy()).astype(np.int64)
+            text = np.repeat(np.arange(len(counts)), counts)
+            order = np.lexsort((shingle, df, text))
+            rank = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+            own = size - counts
+            prefix = size - -(-percent * size // 100) + 1 - own
+            use = rank < prefix[text]
+            cells = np.bincount(text * CELLS + shingle % CELLS, minlength=len(counts) * CELLS)
+            cells = cells.reshape(-1, CELLS).astype(np.int32)
+            text, shingle = text[use], shingle[order][use]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(text)), batch.column("component").take(pa.array(text)),
+                 pa.array(size[text]), pa.array(own[text]), pa.array(shingle),
+                 *(pa.array(cells[text, c]) for c in range(CELLS))],
+                ["doc_id", "component", "n", "own", "shingle", *(f"c{c}" for c in range(CELLS))])
+    return run
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components in mixed buckets that may still be similar.
+
+    Besides sharing a rare shingle, the sets may differ in no more than
+    (100 - percent) / (100 + percent) of their summed sizes.  They differ at
+    least in their own shingles and in the differences between their cells.
     """
     labelled = (members.join(components.withColumnRenamed("node", "member"), "member", "left")
                 .withColumn("component", F.coalesce("component", "member")))
@@ -120,18 +154,17 @@ def _open_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, perc
                         F.explode("shingles").alias("shingle")))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     shared = (shingles.join(common, "shingle").groupBy("doc_id", "component", "n")
-              .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("shared")))
-    # shingles of no other set come first in the order and link nothing
-    length = F.expr(f"n - CAST(ceil({percent} * n / 100) AS INT) + 1 - (n - size(shared))")
-    prefix = (shared.withColumn("length", length).where("length > 0")
-              .select("doc_id", "component", "n",
-                      F.explode(F.expr("slice(shared, 1, length)")).alias("s"))
-              .select("doc_id", "component", "n", F.col("s.shingle").alias("shingle")))
-    other = prefix.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("cb"),
-                          F.col("n").alias("nb"))
-    return (prefix.join(other, "shingle")
-            .where(f"doc_id < b AND component <> cb AND 100 * least(n, nb) >= {percent} * greatest(n, nb)")
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+              .agg(F.collect_list(F.struct("df", "shingle")).alias("shared")))
+    cells = [f"c{c}" for c in range(CELLS)]
+    rare = shared.mapInArrow(
+        _rare_shingles(percent), "doc_id long, component long, n long, own long, shingle long, "
+        + ", ".join(f"{c} int" for c in cells))
+    a, b = rare.alias("a"), rare.alias("b")
+    apart = " + ".join(["a.own + b.own", *(f"abs(a.{c} - b.{c})" for c in cells)])
+    return (a.join(b, F.expr(
+        f"a.shingle = b.shingle AND a.doc_id < b.doc_id AND a.component <> b.component "
+        f"AND {100 + percent} * ({apart}) <= {100 - percent} * (a.n + b.n)"))
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:

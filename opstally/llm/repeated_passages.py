@@ -26,21 +26,38 @@ from pyspark.sql import types as T
 from opstally.llm.hashing import byte_slices, window_hashes, word_hashes
 from opstally.llm.storage import stored
 
-BUCKET_WINDOWS = 2_000_000
-SLICE_BYTES = 8_000_000
+BUCKET_WINDOWS = 1_000_000
+SLICE_BYTES = 4_000_000
 BLOCK_SCHEMA = "bucket long, hashes binary, ids binary, starts binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Differences of neighbours, byte by byte, so that small steps compress."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers byte by byte, so that mostly small ones compress."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _unpack(packed: bytes, dtype) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    planes = np.frombuffer(packed, np.uint8).reshape(width, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype)
+def _numbers(planes: bytes, dtype) -> np.ndarray:
+    columns = np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(dtype).ravel()
+
+
+def _pack(ids: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes]:
+    """Steps from one occurrence to the next; a new document starts from 0."""
+    id_steps, start_steps = np.diff(ids, prepend=0), np.diff(starts, prepend=np.int32(0))
+    new = id_steps != 0
+    start_steps[new] = starts[new]
+    return _planes(id_steps), _planes(start_steps)
+
+
+def _unpack(id_planes: bytes, start_planes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    id_steps, start_steps = _numbers(id_planes, np.int64), _numbers(start_planes, np.int32)
+    total = np.cumsum(start_steps, dtype=np.int64)
+    new = id_steps != 0
+    if len(new):
+        new[0] = True
+    first = np.flatnonzero(new)
+    before = (total[first] - start_steps[first])[np.cumsum(new) - 1]
+    return np.cumsum(id_steps), (total - before).astype(np.int32)
 
 
 def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -71,15 +88,14 @@ def _blocks(window: int, buckets: int):
                 rows = []
                 if len(later):  # known repeats travel without hashes
                     rows.append((int(hashes[0] % np.uint64(buckets)), None,
-                                 _pack(ids[later]), _pack(starts[later])))
+                                 *_pack(ids[later], starts[later])))
                 hashes, ids, starts = hashes[first], ids[first], starts[first]
                 bucket = (hashes % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
                 for lo, hi in itertools.pairwise(edges):
                     at = order[lo:hi]
-                    rows.append((int(bucket[at[0]]), hashes[at].tobytes(),
-                                 _pack(ids[at]), _pack(starts[at])))
+                    rows.append((int(bucket[at[0]]), hashes[at].tobytes(), *_pack(ids[at], starts[at])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
                      zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
@@ -91,7 +107,7 @@ def _repeats(table: pa.Table) -> pa.Table:
     """Occurrences to remove in one bucket: a row per document, starts as a list."""
     known, fresh = [], []
     for hashes, ids, starts in zip(*(table.column(c).to_pylist() for c in ("hashes", "ids", "starts"))):
-        row = _unpack(ids, np.int64), _unpack(starts, np.int32)
+        row = _unpack(ids, starts)
         if hashes is None:
             known.append(row)
         else:

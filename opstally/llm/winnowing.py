@@ -8,25 +8,19 @@ ties, and kept with its position.  Two texts that share a passage of at least
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opstally.llm.hashing import byte_slices, mix, powers
-from opstally.llm.storage import stored
 
 GRAM = 16
 WINDOW = 100
-SLICE_BYTES = 2_000_000
 LOW = np.uint64(0xFFFFFFFF)
-PAIR_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint binary, positions binary, "
-               "edited_fingerprint binary, near_edited double, near_next double, "
-               "part int, edge string, text string")
 
 
 class Fingerprints:
@@ -84,115 +78,47 @@ class Fingerprints:
         spans = np.stack((first[text], first[text] + grams[text]), axis=1).ravel()
         return text, np.minimum.reduceat(np.append(keys, ~np.uint64(0)), spans)[::2]
 
-    def packed(self, values: np.ndarray) -> list[bytes]:
-        """The values of each text as big-endian 32-bit numbers."""
-        data = values.astype(">u4").tobytes()
-        return [data[4 * a:4 * b] for a, b in zip(self.bounds[:-1].tolist(), self.bounds[1:].tolist())]
-
-    def sets(self, texts: np.ndarray) -> np.ndarray:
-        """Distinct (rank in ``texts``, hash) pairs as sorted 64-bit numbers."""
-        rank = np.full(len(self.bounds) - 1, -1, np.int64)
-        rank[texts] = np.arange(len(texts))
-        owner = rank[self.text]
-        use = owner >= 0
-        return np.unique(owner[use].astype(np.uint64) << np.uint64(32) | self.hashes[use])
-
-
-def likeness(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Jaccard similarity of the n hash sets in a and b; 1 for two empty sets."""
-    both = np.concatenate((a, b))
-    both.sort()
-    owner = (both >> np.uint64(32)).astype(np.int64)
-    common = np.bincount(owner[1:][both[1:] == both[:-1]], minlength=n)
-    union = np.bincount(owner, minlength=n) - common
-    return np.where(union > 0, common / np.maximum(union, 1), 1.0)
-
-
-def _compared(ids: list, texts: list[str], followers: list[str]) -> dict[str, list]:
-    """Fingerprint each text, its edited text and its follower."""
-    edited = [t[:len(t) - len(t) // 3] + f[:len(t) // 3] for t, f in zip(texts, followers)]
-    n = len(texts)
-    every = np.arange(n)
-    own, changed = Fingerprints(texts), Fingerprints(edited)
-    mine = own.sets(every)
-    if followers[:-1] == texts[1:]:  # all but the last follower are fingerprinted already
-        last = Fingerprints(followers[-1:])
-        shifted = own.sets(every[1:])
-        theirs = np.concatenate((shifted, last.sets(np.zeros(1, np.int64)) + (np.uint64(n - 1) << np.uint64(32))))
-    else:
-        theirs = Fingerprints(followers).sets(every)
-    return {"doc_id": ids, "n_chars": [len(t) for t in texts],
-            "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-            "fingerprint": own.packed(own.hashes), "positions": own.packed(own.positions),
-            "edited_fingerprint": changed.packed(changed.hashes),
-            "near_edited": likeness(mine, changed.sets(every), n),
-            "near_next": likeness(mine, theirs, n)}
-
-
-ARROW = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
-                   ("fingerprint", pa.binary()), ("positions", pa.binary()),
-                   ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()),
-                   ("near_next", pa.float64()), ("part", pa.int32()), ("edge", pa.string()),
-                   ("text", pa.string())])
-
-
-def _rows(**columns) -> pa.RecordBatch:
-    n = len(columns["doc_id"])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns.get(f.name, [None] * n), f.type) for f in ARROW], schema=ARROW)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each document with the next row; report the rows at the edges."""
-    part = TaskContext.get().partitionId()
-    ids, texts, started = [], [], False
-    for batch in batches:
-        for piece in byte_slices(batch, "text", SLICE_BYTES):
-            ids += piece.column("doc_id").to_pylist()
-            texts += [t or "" for t in piece.column("text").to_pylist()]
-            if not started:
-                started = True
-                yield _rows(doc_id=ids[:1], part=[part], edge=["first"], text=texts[:1])
-            if len(ids) > 1:
-                yield _rows(**_compared(ids[:-1], texts[:-1], texts[1:]))
-                ids, texts = ids[-1:], texts[-1:]
-    if started:
-        yield _rows(doc_id=ids, part=[part], edge=["last"], text=texts)
-
-
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {k: v[0] for k, v in batch.slice(i, 1).to_pydict().items()}
-            yield _rows(**_compared([row["doc_id"]], [row["text"]], [row["follower"]]))
-
-
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and compare it with an edit and a neighbour.
-
-    The next document has the next smaller doc_id (after the least: the
-    greatest).  The edited text ends in the first floor(n_chars / 3) code
-    points of the next document instead of its own.  Returns doc_id, n_chars,
-    edited_sha256, fingerprint and edited_fingerprint (selected hashes, 8 hex
-    digits each, in text order), positions (of the k-grams in ``fingerprint``,
-    the same way), near_edited and near_next (Jaccard similarity of the
-    fingerprints; 1 for two empty ones).
-
-    Null texts count as empty, and an empty text has an empty fingerprint.
-    Rows without doc_id come last; rows with equal doc_id in any order.
+    def lists(self, values: np.ndarray) -> pa.ListArray:
+        """The values of each text as one list."""
+        return pa.ListArray.from_arrays(pa.array(self.bounds.astype(np.int32)), pa.array(values.view(np.int32)))
+
+
+def _fingerprinted(columns: list[str], gram: int, window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, columns[0]):
+                arrays, names = list(part.columns), list(part.schema.names)
+                for column in columns:
+                    found = Fingerprints([t or "" for t in part.column(column).to_pylist()], gram, window)
+                    arrays += [found.lists(found.hashes), found.lists(found.positions)]
+                    names += [f"{column}_hashes", f"{column}_positions"]
+                yield pa.RecordBatch.from_arrays(arrays, names)
+    return run
+
+
+def fingerprint(docs: DataFrame, *columns: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Add the winnowing fingerprint of each named text column.
+
+    Column ``x`` gives x_hashes (selected k-gram hashes in text order) and
+    x_positions (where each k-gram starts, in code points), both array<int>;
+    columns of these names are replaced.  Equal texts have equal fingerprints.
+    A text shorter than ``gram`` is one k-gram; null and empty texts have
+    empty lists.
     """
-    ordered = (docs.select(F.col("doc_id").cast("long"), "text")
-               .repartitionByRange(F.col("doc_id").desc()).sortWithinPartitions(F.col("doc_id").desc()))
-    found = stored(ordered.mapInArrow(_neighbours, PAIR_SCHEMA), "fingerprints")
-    # the last document of a range goes on with the first of the next range
-    ranges = found.where("edge = 'first'").select("part")
-    least = ranges.agg(F.min("part").alias("least"))
-    following = (ranges.withColumn("next", F.lead("part").over(Window.orderBy("part")))
-                 .crossJoin(F.broadcast(least)).select("part", F.coalesce("next", "least").alias("next")))
-    heads = found.where("edge = 'first'").select(F.col("part").alias("next"), F.col("text").alias("follower"))
-    edges = (found.where("edge = 'last'").select("doc_id", "part", "text")
-             .join(following, "part").join(heads, "next").select("doc_id", "text", "follower")
-             .mapInArrow(_across, PAIR_SCHEMA))
-    hex_digits = [F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint", "positions")]
-    return (found.where("edge IS NULL").unionByName(edges)
-            .select("doc_id", "n_chars", "edited_sha256", *hex_digits, "near_edited", "near_next"))
+    columns = columns or ("text",)
+    added = [f"{c}_{part}" for c in columns for part in ("hashes", "positions")]
+    docs = docs.drop(*added)
+    schema = T.StructType(docs.schema.fields
+                          + [T.StructField(name, T.ArrayType(T.IntegerType())) for name in added])
+    return docs.mapInArrow(_fingerprinted(list(columns), gram, window), schema)
+
+
+def likeness(a: str, b: str) -> Column:
+    """Jaccard similarity of two columns of selected hashes; 1 if both are empty."""
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
+
+
+def as_text(numbers: str) -> Column:
+    """A list of 32-bit numbers as one string, eight hex digits each."""
+    return F.array_join(F.transform(numbers, lambda x: F.lower(F.lpad(F.hex(x.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")
