@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opstally.llm.hashing import byte_slices, window_hashes, word_hashes
+from opstally.llm.hashing import byte_slices, mix, window_hashes, word_hashes
 from opstally.llm.storage import stored
 
 BUCKET_WINDOWS = 1_000_000
@@ -91,11 +91,7 @@ def _blocks(window: int, buckets: int):
                                  *_pack(ids[later], starts[later])))
                 hashes, ids, starts = hashes[first], ids[first], starts[first]
                 bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-                for lo, hi in itertools.pairwise(edges):
-                    at = order[lo:hi]
-                    rows.append((int(bucket[at[0]]), hashes[at].tobytes(), *_pack(ids[at], starts[at])))
+                rows += [(key, hashes[at].tobytes(), *_pack(ids[at], starts[at])) for key, at in _parts(bucket)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
                      zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
@@ -103,24 +99,47 @@ def _blocks(window: int, buckets: int):
     return run
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Occurrences to remove in one bucket: a row per document, starts as a list."""
-    known, fresh = [], []
-    for hashes, ids, starts in zip(*(table.column(c).to_pylist() for c in ("hashes", "ids", "starts"))):
-        row = _unpack(ids, starts)
-        if hashes is None:
-            known.append(row)
-        else:
-            fresh.append((np.frombuffer(hashes, np.uint64), *row))
-    if fresh:
-        hashes, ids, starts = map(np.concatenate, zip(*fresh))
-        later = _later(hashes, ids, starts)
-        known.append((ids[later], starts[later]))
-    ids, starts = map(np.concatenate, zip(*known))
-    order = np.argsort(ids, kind="stable")
+def _parts(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the places where it stands."""
+    order = np.argsort(keys, kind="stable")
+    edges = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1))
+    for lo, hi in itertools.pairwise(edges):
+        yield int(keys[order[lo]]), order[lo:hi]
+
+
+def _repeats(buckets: int):
+    """Occurrences to remove in one bucket, in blocks of documents."""
+    def run(table: pa.Table) -> pa.Table:
+        known, fresh = [], []
+        for hashes, ids, starts in zip(*(table.column(c).to_pylist() for c in ("hashes", "ids", "starts"))):
+            row = _unpack(ids, starts)
+            if hashes is None:
+                known.append(row)
+            else:
+                fresh.append((np.frombuffer(hashes, np.uint64), *row))
+        if fresh:
+            hashes, ids, starts = map(np.concatenate, zip(*fresh))
+            later = _later(hashes, ids, starts)
+            known.append((ids[later], starts[later]))
+        ids, starts = map(np.concatenate, zip(*known))
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
+        group = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        rows = [(key, *_pack(ids[at], starts[at])) for key, at in _parts(group)]
+        return pa.Table.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in
+                                     enumerate((pa.int64(), pa.binary(), pa.binary()))],
+                                    ["documents", "ids", "starts"])
+    return run
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """Start of every window to remove, a list for each document."""
+    rows = [_unpack(*row) for row in zip(table.column("ids").to_pylist(), table.column("starts").to_pylist())]
+    ids, starts = map(np.concatenate, zip(*rows))
+    order = np.lexsort((starts, ids))
     ids, starts = ids[order], starts[order]
-    edges = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, int)
-    return pa.table({"doc_id": ids[edges], "starts": pa.ListArray.from_arrays(
+    edges = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    return pa.table({"doc_id": ids[edges], "__starts": pa.ListArray.from_arrays(
         np.append(edges, len(ids)).astype(np.int32), pa.array(starts))})
 
 
@@ -135,7 +154,7 @@ def _cut(window: int, keep_layout: bool, columns: list[str]):
                     counts.append(len(words))
                     gone = 0
                     if starts.is_valid and len(starts):
-                        at = np.unique(np.concatenate([x.values.to_numpy() for x in starts if len(x)]))
+                        at = np.unique(starts.values.to_numpy())
                         steps = np.zeros(len(words) + 1, np.int64)
                         steps[at] += 1
                         steps[at + window] -= 1
@@ -169,10 +188,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // 6 // BUCKET_WINDOWS + 1  # about six bytes a word
-    repeats = stored(texts.mapInArrow(_blocks(window, buckets), BLOCK_SCHEMA)
-                     .groupBy("bucket").applyInArrow(_repeats, "doc_id long, starts array<int>"),
-                     "repeated-windows")
-    by_document = repeats.groupBy("doc_id").agg(F.collect_list("starts").alias("__starts"))
+    repeats = (texts.mapInArrow(_blocks(window, buckets), BLOCK_SCHEMA)
+               .groupBy("bucket").applyInArrow(_repeats(buckets), "documents long, ids binary, starts binary"))
+    by_document = stored(repeats.groupBy("documents").applyInArrow(_by_document, "doc_id long, __starts array<int>"),
+                         "repeated-windows")
     schema = T.StructType(docs.schema.fields + [T.StructField("n_words", T.LongType()),
                                                 T.StructField("n_removed", T.LongType())])
     return (docs.join(by_document, "doc_id", "left")
