@@ -25,8 +25,9 @@ from opstally.llm.token_counts import merged_symbols
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-CACHED_PIECES = 1_000_000
-QUERY_PIECES = 30_000
+CACHED_PIECES = 500_000
+QUERY_PIECES = 60_000
+SLICE_BYTES = 4_000_000
 #: The recursion keeps the rows of every round, about n * n / 2 for n bytes;
 #: longer pieces are merged through a heap instead.
 LONG_PIECE = 500
@@ -39,8 +40,8 @@ WITH RECURSIVE state(piece, pos, token, unfinished) AS (
      SELECT piece, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
      FROM state WHERE unfinished WINDOW w AS (PARTITION BY piece ORDER BY pos)),
    lowest AS (
-     SELECT piece, min(merged * 4294967296 + pos) AS choice,
-            arg_min(next_pos, merged * 4294967296 + pos) AS absorbed
+     SELECT piece, min(merged * 4294967296::BIGINT + pos) AS choice,
+            arg_min(next_pos, merged * 4294967296::BIGINT + pos) AS absorbed
      FROM pairs JOIN merges ON token = first AND next_token = second GROUP BY piece)
    SELECT pairs.piece, pos,
           CASE WHEN pos = choice % 4294967296 THEN (choice // 4294967296)::INT ELSE token END,
@@ -68,11 +69,12 @@ class ByteBpe:
         self.pattern = regex.compile(pattern)
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1})
         pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self._table("merges", dict(zip(("first", "second", "merged"), np.array(pairs, np.int64).T)))
-        self._table("vocabulary", {"token": list(self.ranks.values()), "bytes": list(self.ranks)})
+        self._table("merges", dict(zip(("first", "second", "merged"), np.array(pairs, np.int32).T)))
+        self._table("vocabulary", {"token": pa.array(self.ranks.values(), pa.int32()), "bytes": list(self.ranks)})
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register("source", pa.table(columns))
@@ -90,8 +92,9 @@ class ByteBpe:
         encoded = [p.encode() for p in pieces]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         piece = np.repeat(np.arange(len(encoded)), lengths)
+        pos = np.arange(len(piece)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         symbols = pa.table({
-            "piece": piece, "pos": np.arange(len(piece)) - np.repeat(np.cumsum(lengths) - lengths, lengths),
+            "piece": piece.astype(np.int32), "pos": pos.astype(np.int32),
             "token": self.single[np.frombuffer(b"".join(encoded), np.uint8)]})
         found = self._query("symbols", symbols, MERGE_PAIRS)
         data, bounds = found.values.to_numpy().astype(np.int32).tobytes(), (found.offsets.to_numpy() * 4).tolist()
@@ -104,10 +107,13 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as 32-bit integers."""
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+        if len(self.known) > CACHED_PIECES:  # pieces in use move on, others are forgotten
+            self.known, self.older = {}, self.known
         split = [self.pattern.findall(t) for t in texts]
-        new = sorted(set().union(*split) - self.known.keys()) if split else []
+        new = set().union(*split) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        new = sorted(new - again)
         short = [p for p in new if len(p) <= LONG_PIECE // 4]
         for at in range(0, len(short), QUERY_PIECES):
             self._merge(short[at:at + QUERY_PIECES])
@@ -119,7 +125,8 @@ class ByteBpe:
         """The bytes that each list of token ids stands for."""
         counts = np.diff(tokens.offsets.to_numpy())
         text = np.repeat(np.arange(len(counts)), counts)
-        rows = pa.table({"text": text, "pos": np.arange(len(text)), "token": tokens.flatten()})
+        rows = pa.table({"text": text.astype(np.int32), "pos": np.arange(len(text), dtype=np.int32),
+                         "token": tokens.flatten()})
         parts = self._query("tokens", rows, JOIN_BYTES)
         out = [b""] * len(tokens)
         if len(text):
@@ -142,7 +149,7 @@ def _bpe(rank_file: bytes) -> ByteBpe:
 def _encode(rank_file, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bpe = _bpe(rank_file.value)
     for batch in batches:
-        for part in byte_slices(batch, "text"):
+        for part in byte_slices(batch, "text", SLICE_BYTES):
             found = bpe.encode([t or "" for t in part.column("text").to_pylist()])
             offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found]))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
