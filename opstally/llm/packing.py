@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opstally.llm.storage import stored
+
 GROUP_PIECES = 20_000
 PIECE = "struct<doc_id:long,start:long,length:long>"
 
@@ -101,9 +103,9 @@ def pack_documents(docs: DataFrame, length: Column, source: Column, cluster: Col
     nothing.  A source or cluster with more documents than sequences must meet
     itself; its documents then spread evenly.
     """
-    sized = (docs.select(F.col("doc_id").cast("long"), length.cast("long").alias("n"),
-                         source.cast("string").alias("source"), cluster.cast("string").alias("cluster"))
-             .where("n > 0"))
+    sized = stored(docs.select(F.col("doc_id").cast("long"), length.cast("long").alias("n"),
+                               source.cast("string").alias("source"), cluster.cast("string").alias("cluster"))
+                   .where("n > 0"), "document-sizes")
     full = (sized.where(f"n >= {capacity}")
             .select("doc_id", F.posexplode(F.expr(f"sequence(0L, n div {capacity} - 1)")).alias("number", "k"))
             .select(F.format_string("%s+%d", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), "number")
@@ -113,7 +115,7 @@ def pack_documents(docs: DataFrame, length: Column, source: Column, cluster: Col
                     .alias("pieces")))
     rests = (sized.withColumn("length", F.col("n") % capacity).where("length > 0")
              .withColumn("start", F.col("n") - F.col("length")))
-    groups = docs.count() // GROUP_PIECES + 1
+    groups = rests.count() // GROUP_PIECES + 1
     packed = (rests.withColumn("group", F.expr(f"pmod(xxhash64(doc_id, n, cluster), {groups})"))
               .select("group", "doc_id", "start", "length", "source", "cluster").groupBy("group")
               .applyInPandas(_pack_group(capacity), f"sequence_id string, pieces array<{PIECE}>"))
