@@ -82,7 +82,8 @@ def round2(c) -> Column:
 def parse_decimal_text(c) -> Column:
     """Text to double when it is a finite decimal number, else null."""
     text = strip_ws(col_or(c).cast("string"))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def safe_term(weight: float, num, den) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opstally.functions.exprs import DECIMAL_TEXT, WHOLE_TEXT, parse_decimal_text
+from opstally.functions.exprs import DECIMAL_TEXT, WHOLE_TEXT, parse_decimal_text, strip_ws
 from opstally.operators.quantiles import grouped_exact_quantiles
 from opstally.operators.shaping import capped_sample, equal_width_bins, filter_predicate, top_k
 
@@ -100,8 +100,10 @@ def apply_promotion(df: DataFrame, plan: list[dict]) -> DataFrame:
     for entry in plan:
         c = f"`{entry['column_name']}`"
         if entry["promoted"]:
-            value = F.when(_missing(c), F.lit(None)).otherwise(parse_decimal_text(c))
-            cols.append(value.cast(entry["result_type"]).alias(entry["column_name"]))
+            number = parse_decimal_text(c).cast(entry["result_type"])
+            if entry["result_type"] != "double":  # whole numbers above 2**53 must not pass through a double
+                number = F.coalesce(strip_ws(c).try_cast(entry["result_type"]), number)
+            cols.append(F.when(~_missing(c), number).alias(entry["column_name"]))
         elif entry["result_type"] != entry["source_type"]:
             cols.append(F.col(c).cast(entry["result_type"]).alias(entry["column_name"]))
         else:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from opstally.plans import inventory as inv
 from opstally.plans import quality as q
 from opstally.plans.inventory import InventoryRun
-from opstally.sources.csv import ContractError, path_exists, write_report
+from opstally.sources.csv import CSV_FORMAT, ContractError, path_exists, write_report
 from opstally.sources.tables import SCHEMAS, Tables
 
 INVENTORY_SOURCES = ["product_master", "inventory_snapshot", "stock_movements", "sku_orders",
@@ -99,7 +99,7 @@ def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame | Non
     found = {}
     for name in REPORT_COLUMNS:
         path = f"{out_dir}/{name}"
-        found[name] = (spark.read.option("header", "true").csv(path)
+        found[name] = (spark.read.options(**CSV_FORMAT).csv(path)
                        if path_exists(spark, path) else None)
     return found
 
@@ -128,5 +128,5 @@ def gate_and_publish(spark: SparkSession, base_dir: str, staging_dir: str,
     gate = q.publication_gate(spark, outputs, contract)
     if gate.where(~F.col("gate_passed")).isEmpty():
         for name, df in outputs.items():
-            df.write.mode("errorifexists").option("header", "true").csv(f"{publish_dir}/{name}")
+            df.write.mode("errorifexists").options(**CSV_FORMAT).csv(f"{publish_dir}/{name}")
     return gate

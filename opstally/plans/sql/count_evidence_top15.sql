@@ -26,17 +26,23 @@ m AS (
 ch AS (
   SELECT sku, location,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y') AS BIGINT) AS count_records,
+
+')) = 'Y') AS BIGINT) AS count_records,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(completed_flag, ' 	
-')) = 'Y') AS BIGINT) AS completed_count,
+
+')) = 'Y') AS BIGINT) AS completed_count,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(completed_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(recount_flag, ' 	
-')) = 'Y') AS BIGINT) AS recount_count
+
+')) = 'Y') AS BIGINT) AS recount_count
   FROM cycle_counts WHERE sku IS NOT NULL AND location IS NOT NULL GROUP BY sku, location),
 vol AS (
   SELECT sku, location, COUNT(*) AS transaction_volume

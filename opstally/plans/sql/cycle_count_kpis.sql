@@ -1,10 +1,13 @@
 WITH f AS (
   SELECT COALESCE(upper(trim(scheduled_flag, ' 	
-')) = 'Y', false) AS s,
+
+')) = 'Y', false) AS s,
          COALESCE(upper(trim(completed_flag, ' 	
-')) = 'Y', false) AS c,
+
+')) = 'Y', false) AS c,
          COALESCE(upper(trim(recount_flag, ' 	
-')) = 'Y', false) AS r
+
+')) = 'Y', false) AS r
   FROM cycle_counts)
 , k AS (
   SELECT CAST(COUNT(*) FILTER (WHERE s) AS BIGINT) AS scheduled_counts,

@@ -103,24 +103,30 @@ so AS (
 SELECT priority_rank, sku, product_name, category, supplier, total_physical_qty,
        average_daily_demand, days_of_supply, reorder_point, safety_stock, lead_time_days,
        materiality_flag, replenishment_tier, replenishment_reason, action_flag,
-       'Enterprise on-hand across all locations checked against reorder point and lead-time cover'
+       'Too few units left in the last snapshot to last until a new delivery'
          AS stockout_risk_reason,
-       'Confirm the supply position and expedite replenishment' AS recommended_action
+       'Order now, or bring an open order forward' AS recommended_action
 FROM rq WHERE action_flag = 'Y'),
 ch AS (
   SELECT sku, location,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y') AS BIGINT) AS count_records,
+
+')) = 'Y') AS BIGINT) AS count_records,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(completed_flag, ' 	
-')) = 'Y') AS BIGINT) AS completed_count,
+
+')) = 'Y') AS BIGINT) AS completed_count,
     CAST(COUNT(*) FILTER (WHERE upper(trim(scheduled_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(completed_flag, ' 	
-')) = 'Y'
+
+')) = 'Y'
                             AND upper(trim(recount_flag, ' 	
-')) = 'Y') AS BIGINT) AS recount_count
+
+')) = 'Y') AS BIGINT) AS recount_count
   FROM cycle_counts WHERE sku IS NOT NULL AND location IS NOT NULL GROUP BY sku, location),
 vol AS (
   SELECT sku, location, COUNT(*) AS transaction_volume
@@ -182,11 +188,14 @@ cq AS (
   FROM cq1),
 f AS (
   SELECT COALESCE(upper(trim(scheduled_flag, ' 	
-')) = 'Y', false) AS s,
+
+')) = 'Y', false) AS s,
          COALESCE(upper(trim(completed_flag, ' 	
-')) = 'Y', false) AS c,
+
+')) = 'Y', false) AS c,
          COALESCE(upper(trim(recount_flag, ' 	
-')) = 'Y', false) AS r
+
+')) = 'Y', false) AS r
   FROM cycle_counts),
 kv AS (
   SELECT
@@ -216,33 +225,33 @@ kv AS (
     (SELECT COALESCE(100.0 * COUNT(*) FILTER (WHERE shipped_qty > 0 AND ship_date <= promised_date)
               / NULLIF(COUNT(*) FILTER (WHERE shipped_qty > 0), 0), 0.0) FROM sku_orders) AS on_time),
 kpi AS (
-SELECT 0 AS k, 'inventory_accuracy_pct' AS metric_name, round(CAST(inventory_accuracy_pct AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'weighted accuracy over all snapshot rows' AS calculation_note FROM kv
-UNION ALL SELECT 1 AS k, 'adjustment_value' AS metric_name, round(CAST(adjustment_value AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'cumulative adjustment exposure of master SKUs' AS calculation_note FROM kv
-UNION ALL SELECT 2 AS k, 'historical_stockout_observation_rate_pct' AS metric_name, round(CAST(hist_rate AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'bin-day observations at or below reorder point or lead-time cover' AS calculation_note FROM kv
-UNION ALL SELECT 3 AS k, 'replenishment_sku_count' AS metric_name, round(CAST(rq_n AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'one replenishment row per SKU' AS calculation_note FROM kv
-UNION ALL SELECT 4 AS k, 'count_priority_sku_location_count' AS metric_name, round(CAST(cq_n AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'one count row per pair' AS calculation_note FROM kv
-UNION ALL SELECT 5 AS k, 'replenishment_critical_count' AS metric_name, round(CAST(r_c AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'replenishment tier count' AS calculation_note FROM kv
-UNION ALL SELECT 6 AS k, 'replenishment_high_count' AS metric_name, round(CAST(r_h AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'replenishment tier count' AS calculation_note FROM kv
-UNION ALL SELECT 7 AS k, 'replenishment_watch_count' AS metric_name, round(CAST(r_w AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'replenishment tier count' AS calculation_note FROM kv
-UNION ALL SELECT 8 AS k, 'replenishment_routine_count' AS metric_name, round(CAST(r_r AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'replenishment tier count' AS calculation_note FROM kv
-UNION ALL SELECT 9 AS k, 'replenishment_critical_high_rate_pct' AS metric_name, round(CAST(COALESCE(100.0 * (r_c + r_h) / NULLIF(rq_n, 0), 0.0) AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'Critical plus High SKUs over all SKUs' AS calculation_note FROM kv
-UNION ALL SELECT 10 AS k, 'count_priority_critical_count' AS metric_name, round(CAST(c_c AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'control tier count' AS calculation_note FROM kv
-UNION ALL SELECT 11 AS k, 'count_priority_high_count' AS metric_name, round(CAST(c_h AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'control tier count' AS calculation_note FROM kv
-UNION ALL SELECT 12 AS k, 'count_priority_watch_count' AS metric_name, round(CAST(c_w AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'control tier count' AS calculation_note FROM kv
-UNION ALL SELECT 13 AS k, 'count_priority_routine_count' AS metric_name, round(CAST(c_r AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'control tier count' AS calculation_note FROM kv
-UNION ALL SELECT 14 AS k, 'count_priority_critical_high_rate_pct' AS metric_name, round(CAST(COALESCE(100.0 * (c_c + c_h) / NULLIF(cq_n, 0), 0.0) AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'Critical plus High pairs over all pairs' AS calculation_note FROM kv
-UNION ALL SELECT 15 AS k, 'materiality_p75_inventory_value' AS metric_name, round(CAST(p_value AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'linear P75 of SKU inventory value' AS calculation_note FROM kv
-UNION ALL SELECT 16 AS k, 'materiality_p75_adjustment_exposure' AS metric_name, round(CAST(p_exp AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'linear P75 of SKU adjustment exposure' AS calculation_note FROM kv
-UNION ALL SELECT 17 AS k, 'cycle_count_completion_pct' AS metric_name, round(CAST(completion AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'completed scheduled counts over scheduled counts' AS calculation_note FROM kv
-UNION ALL SELECT 18 AS k, 'recount_rate_pct' AS metric_name, round(CAST(recount_rate AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'recounted completed counts over completed counts' AS calculation_note FROM kv
-UNION ALL SELECT 19 AS k, 'on_time_shipment_rate_pct' AS metric_name, round(CAST(on_time AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'shipped orders on or before the promised date' AS calculation_note FROM kv
-UNION ALL SELECT 20 AS k, 'inventory_value' AS metric_name, round(CAST(rq_val AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'latest physical quantity times master unit cost' AS calculation_note FROM kv
-UNION ALL SELECT 21 AS k, 'replenishment_decision_grain' AS metric_name, round(CAST(rq_n AS DOUBLE), 2) AS metric_value, 'records' AS metric_unit, 'replenishment is decided per SKU' AS calculation_note FROM kv
-UNION ALL SELECT 22 AS k, 'cycle_count_decision_grain' AS metric_name, round(CAST(cq_n AS DOUBLE), 2) AS metric_value, 'records' AS metric_unit, 'counting is decided per SKU and location' AS calculation_note FROM kv
-UNION ALL SELECT 23 AS k, 'current_replenishment_queue_statement' AS metric_name, round(CAST(r_c + r_h AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'Critical plus High SKUs now queued' AS calculation_note FROM kv
-UNION ALL SELECT 24 AS k, 'weekly_count_priority_statement' AS metric_name, round(CAST(c_c AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'pairs counted weekly' AS calculation_note FROM kv
-UNION ALL SELECT 25 AS k, 'biweekly_count_priority_statement' AS metric_name, round(CAST(c_h AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'pairs counted biweekly' AS calculation_note FROM kv
-UNION ALL SELECT 26 AS k, 'monthly_count_priority_statement' AS metric_name, round(CAST(c_w AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'pairs counted monthly' AS calculation_note FROM kv
-UNION ALL SELECT 27 AS k, 'quarterly_count_priority_statement' AS metric_name, round(CAST(c_r AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'pairs counted quarterly' AS calculation_note FROM kv
-UNION ALL SELECT 28 AS k, 'historical_exposure_statement' AS metric_name, round(CAST(hist_rate AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'historical monitoring metric, not the current action queue' AS calculation_note FROM kv)
+SELECT 0 AS k, 'inventory_accuracy_pct' AS metric_name, round(CAST(inventory_accuracy_pct AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, '100 less the units miscounted per 100 units on record' AS calculation_note FROM kv
+UNION ALL SELECT 1 AS k, 'adjustment_value' AS metric_name, round(CAST(adjustment_value AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'every count difference since the first snapshot, at cost' AS calculation_note FROM kv
+UNION ALL SELECT 2 AS k, 'historical_stockout_observation_rate_pct' AS metric_name, round(CAST(hist_rate AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'snapshot rows that would have triggered a reorder' AS calculation_note FROM kv
+UNION ALL SELECT 3 AS k, 'replenishment_sku_count' AS metric_name, round(CAST(rq_n AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'rows in replenishment_queue' AS calculation_note FROM kv
+UNION ALL SELECT 4 AS k, 'count_priority_sku_location_count' AS metric_name, round(CAST(cq_n AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'rows in cycle_count_queue' AS calculation_note FROM kv
+UNION ALL SELECT 5 AS k, 'replenishment_critical_count' AS metric_name, round(CAST(r_c AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'rows of replenishment_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 6 AS k, 'replenishment_high_count' AS metric_name, round(CAST(r_h AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'rows of replenishment_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 7 AS k, 'replenishment_watch_count' AS metric_name, round(CAST(r_w AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'rows of replenishment_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 8 AS k, 'replenishment_routine_count' AS metric_name, round(CAST(r_r AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'rows of replenishment_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 9 AS k, 'replenishment_critical_high_rate_pct' AS metric_name, round(CAST(COALESCE(100.0 * (r_c + r_h) / NULLIF(rq_n, 0), 0.0) AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'share of replenishment_queue with action_flag Y' AS calculation_note FROM kv
+UNION ALL SELECT 10 AS k, 'count_priority_critical_count' AS metric_name, round(CAST(c_c AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'rows of cycle_count_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 11 AS k, 'count_priority_high_count' AS metric_name, round(CAST(c_h AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'rows of cycle_count_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 12 AS k, 'count_priority_watch_count' AS metric_name, round(CAST(c_w AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'rows of cycle_count_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 13 AS k, 'count_priority_routine_count' AS metric_name, round(CAST(c_r AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'rows of cycle_count_queue in this tier' AS calculation_note FROM kv
+UNION ALL SELECT 14 AS k, 'count_priority_critical_high_rate_pct' AS metric_name, round(CAST(COALESCE(100.0 * (c_c + c_h) / NULLIF(cq_n, 0), 0.0) AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'share of cycle_count_queue in its two upper tiers' AS calculation_note FROM kv
+UNION ALL SELECT 15 AS k, 'materiality_p75_inventory_value' AS metric_name, round(CAST(p_value AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'a SKU worth this much or more is material' AS calculation_note FROM kv
+UNION ALL SELECT 16 AS k, 'materiality_p75_adjustment_exposure' AS metric_name, round(CAST(p_exp AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'a SKU with this much exposure or more is material' AS calculation_note FROM kv
+UNION ALL SELECT 17 AS k, 'cycle_count_completion_pct' AS metric_name, round(CAST(completion AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'scheduled_flag Y: how many also have completed_flag Y' AS calculation_note FROM kv
+UNION ALL SELECT 18 AS k, 'recount_rate_pct' AS metric_name, round(CAST(recount_rate AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'completed_flag Y: how many also have recount_flag Y' AS calculation_note FROM kv
+UNION ALL SELECT 19 AS k, 'on_time_shipment_rate_pct' AS metric_name, round(CAST(on_time AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'ship_date no later than promised_date, unshipped left out' AS calculation_note FROM kv
+UNION ALL SELECT 20 AS k, 'inventory_value' AS metric_name, round(CAST(rq_val AS DOUBLE), 2) AS metric_value, 'currency' AS metric_unit, 'what the last count of every bin is worth' AS calculation_note FROM kv
+UNION ALL SELECT 21 AS k, 'replenishment_decision_grain' AS metric_name, round(CAST(rq_n AS DOUBLE), 2) AS metric_value, 'records' AS metric_unit, 'stock of a SKU is added up before it gets a tier' AS calculation_note FROM kv
+UNION ALL SELECT 22 AS k, 'cycle_count_decision_grain' AS metric_name, round(CAST(cq_n AS DOUBLE), 2) AS metric_value, 'records' AS metric_unit, 'each bin of a SKU gets a tier of its own' AS calculation_note FROM kv
+UNION ALL SELECT 23 AS k, 'current_replenishment_queue_statement' AS metric_name, round(CAST(r_c + r_h AS DOUBLE), 2) AS metric_value, 'SKUs' AS metric_unit, 'SKUs to reorder today' AS calculation_note FROM kv
+UNION ALL SELECT 24 AS k, 'weekly_count_priority_statement' AS metric_name, round(CAST(c_c AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'bins due every week' AS calculation_note FROM kv
+UNION ALL SELECT 25 AS k, 'biweekly_count_priority_statement' AS metric_name, round(CAST(c_h AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'bins due every second week' AS calculation_note FROM kv
+UNION ALL SELECT 26 AS k, 'monthly_count_priority_statement' AS metric_name, round(CAST(c_w AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'bins due every month' AS calculation_note FROM kv
+UNION ALL SELECT 27 AS k, 'quarterly_count_priority_statement' AS metric_name, round(CAST(c_r AS DOUBLE), 2) AS metric_value, 'SKU/location records' AS metric_unit, 'bins due every quarter' AS calculation_note FROM kv
+UNION ALL SELECT 28 AS k, 'historical_exposure_statement' AS metric_name, round(CAST(hist_rate AS DOUBLE), 2) AS metric_value, 'percent' AS metric_unit, 'looks back over all snapshots; says nothing about today' AS calculation_note FROM kv)
 SELECT metric_name, metric_value, metric_unit, calculation_note FROM kpi

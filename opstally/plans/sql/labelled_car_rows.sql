@@ -1,54 +1,10 @@
-WITH ab AS (SELECT * FROM (VALUES
-    ('Mercedes-Benz', 'MB'),
-    ('Land Rover', 'LR'),
-    ('Rolls-Royce', 'RR'),
-    ('Aston Martin', 'AM'),
-    ('Bentley', 'Bent'),
-    ('Porsche', 'Porsch'),
-    ('Volkswagen', 'VW'),
-    ('Chevrolet', 'Chevy'),
-    ('Chrysler', 'Chrys'),
-    ('Oldsmobile', 'Olds'),
-    ('Pontiac', 'Pont'),
-    ('Saturn', 'Sat'),
-    ('Lincoln', 'Linc'),
-    ('Cadillac', 'Caddy'),
-    ('Infiniti', 'Inf'),
-    ('Lexus', 'Lex'),
-    ('Acura', 'Acu'),
-    ('Honda', 'Hon'),
-    ('Toyota', 'Toy'),
-    ('Nissan', 'Niss'),
-    ('Mazda', 'Maz'),
-    ('Subaru', 'Sub'),
-    ('Mitsubishi', 'Mits'),
-    ('Hyundai', 'Hyun'),
-    ('Kia', 'Kia'),
-    ('Volvo', 'Vol'),
-    ('Saab', 'Saab'),
-    ('Audi', 'Aud'),
-    ('BMW', 'BMW'),
-    ('Jaguar', 'Jag'),
-    ('Ferrari', 'Ferr'),
-    ('Lamborghini', 'Lamb'),
-    ('Maserati', 'Mas'),
-    ('Buick', 'Buick'),
-    ('Dodge', 'Dodge'),
-    ('Ford', 'Ford'),
-    ('GMC', 'GMC'),
-    ('Hummer', 'Humm'),
-    ('Isuzu', 'Isuz'),
-    ('Jeep', 'Jeep'),
-    ('Mercury', 'Merc'),
-    ('Plymouth', 'Plym'),
-    ('Suzuki', 'Suz')) AS a(maker, short)),
-lab AS (
+WITH lab AS (
   SELECT c.Manufacturer, c.Model, CASE WHEN regexp_matches(regexp_replace(CAST(c.Sales_in_thousands AS VARCHAR), '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(CAST(c.Sales_in_thousands AS VARCHAR), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS Sales_in_thousands,
          c.__year_resale_value, c.Vehicle_type, CASE WHEN regexp_matches(regexp_replace(CAST(c.Price_in_thousands AS VARCHAR), '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(CAST(c.Price_in_thousands AS VARCHAR), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS Price_in_thousands,
          c.Engine_size, CASE WHEN regexp_matches(regexp_replace(CAST(c.Horsepower AS VARCHAR), '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(CAST(c.Horsepower AS VARCHAR), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS Horsepower, c.Wheelbase, c.Width, c.Length,
          c.Curb_weight, c.Fuel_capacity, CASE WHEN regexp_matches(regexp_replace(CAST(c.Fuel_efficiency AS VARCHAR), '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(CAST(c.Fuel_efficiency AS VARCHAR), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS Fuel_efficiency,
          c.Latest_Launch, c.Power_perf_factor,
-         COALESCE(ab.short, c.Manufacturer) AS Manufacturer_Abbrev,
-         COALESCE(ab.short, c.Manufacturer) || ' ' || c.Model AS Model_Label
-  FROM car_models c LEFT JOIN ab ON ab.maker = c.Manufacturer)
+         c.Manufacturer AS Manufacturer_Abbrev,
+         c.Manufacturer || ' ' || c.Model AS Model_Label
+  FROM car_models c)
 SELECT * FROM lab

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: How every CSV file is read and written: quotes inside a quoted field are
+#: doubled, and outer white space belongs to the field.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"',
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 class ContractError(ValueError):
     """An input does not meet its declared contract."""
 
@@ -20,7 +26,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The first line of the (first) CSV file at ``path``, split into names."""
-    first = spark.read.option("header", "false").csv(path).limit(1).collect()
+    first = spark.read.options(**CSV_FORMAT | {"header": "false"}).csv(path).limit(1).collect()
     if not first:
         return []
     return [v if v is not None else "" for v in first[0]]
@@ -41,7 +47,7 @@ def read_contract_csv(spark: SparkSession, path: str, schema: T.StructType,
     header = read_header(spark, path)
     if header != expected:
         raise ContractError(f"header of {path} is {header}, expected {expected}")
-    df = (spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
+    df = (spark.read.schema(schema).options(**CSV_FORMAT).option("enforceSchema", "false")
           .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd").csv(path))
     if require_rows and df.isEmpty():
         raise ContractError(f"input has no data rows: {path}")
@@ -55,7 +61,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     field that does not cast makes the load fail (ANSI cast error) instead of
     becoming null.  CRLF and LF line ends are both accepted.
     """
-    text = (spark.read.option("header", "true").option("mode", "FAILFAST")
+    text = (spark.read.options(**CSV_FORMAT).option("mode", "FAILFAST")
             .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
             .csv(path))
     cols = []
@@ -92,15 +98,15 @@ def write_report(df: DataFrame, path: str, order: list | None = None,
         out = out.orderBy(*order)
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("errorifexists").option("header", "true").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("nullValue", "").option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
+    written = Observation("written")
+    (out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+     .options(**CSV_FORMAT).option("nullValue", "").option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
-    return df.sparkSession.read.option("header", "true").csv(path).count()
+    return written.get["rows"]
 
 
 def read_inferred(spark: SparkSession, path: str, null_token: str = "NA") -> DataFrame:
     """Headered CSV with inferred column types; ``null_token`` and empty
     fields read as null (otherwise 'NA' would keep a numeric column as text)."""
-    return (spark.read.option("header", "true").option("inferSchema", "true")
+    return (spark.read.options(**CSV_FORMAT).option("inferSchema", "true")
             .option("nullValue", null_token).csv(path))

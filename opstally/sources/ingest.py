@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.sources.csv import CSV_FORMAT
+
 
 def table_name_from_stem(stem: str) -> str:
     """Safe table name: runs outside [0-9A-Za-z_] become '_', edges trimmed,
@@ -59,7 +61,7 @@ def ingest_csv_folder(spark: SparkSession, folder: str) -> tuple[dict[str, DataF
     """
     tables: dict[str, tuple[str, DataFrame]] = {}
     for path in list_files(spark, folder, ".csv"):
-        df = (spark.read.option("header", "true").option("inferSchema", "true")
+        df = (spark.read.options(**CSV_FORMAT).option("inferSchema", "true")
               .option("mode", "FAILFAST").csv(path))
         name = table_name_from_stem(_stem(path, ".csv"))
         df.createOrReplaceTempView(name)
@@ -158,7 +160,8 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> tuple[dict[str, DataFr
     """One cleaned table per sheet, named ``<workbook stem>--<sheet>``.
 
     The first row holds the header.  Rows with no value and columns with no
-    value below the header are dropped.  Values stay text.  Returns the
+    value below the header are dropped; a column with values but no header is
+    named after its position.  Values stay text.  Returns the
     tables (also registered as temp views, with '-' written as '_') and a summary
     ``(table_name, row_count, column_count)``.
     """
@@ -171,7 +174,9 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> tuple[dict[str, DataFr
         "file", "sheet", "col", F.col("value").alias("header"))
     body = c.where(F.col("row") > F.col("__h")).drop("__h")
     kept_cols = body.select("file", "sheet", "col").distinct()
-    layout = (headers.join(kept_cols, ["file", "sheet", "col"])
+    unnamed = F.concat(F.lit("column_"), F.col("col").cast("string"))
+    layout = (kept_cols.join(headers, ["file", "sheet", "col"], "left")
+              .withColumn("header", F.coalesce("header", unnamed))
               .orderBy("file", "sheet", "col").collect())
     tables: dict[str, DataFrame] = {}
     per_sheet: dict[tuple, list] = {}

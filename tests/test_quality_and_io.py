@@ -203,3 +203,36 @@ def test_missing_required_values(spark):
     df = spark.createDataFrame([("PICK",), ("pick",), ("RECEIPT",), (None,)], "t string")
     got = sorted(r["t"] for r in missing_values(df, "t", ["RECEIPT", "PICK", "RETURN"]).collect())
     assert got == ["RETURN"]
+
+
+def test_quotes_commas_and_spaces_survive_a_csv_round_trip(spark, tmp_path):
+    from opstally.sources.csv import read_inferred
+    schema = "name string, n int"
+    # made up for the test
+    rows = [('say "hi", ok', 1), (" x1 ", 2), ("a\nb", 3)]
+    path = str(tmp_path / "quoted")
+    assert write_report(spark.createDataFrame(rows, schema), path) == 3
+    path = str(tmp_path / "plain")
+    df = spark.createDataFrame(rows[:2], schema)
+    write_report(df, path)
+    for back in (read_contract_csv(spark, path, df.schema), read_typed_csv(spark, path, df.schema),
+                 read_inferred(spark, path)):
+        assert sorted(tuple(r) for r in back.collect()) == sorted(rows[:2])
+
+
+def test_numbers_out_of_range_are_null_and_large_whole_numbers_exact(spark):
+    from opstally.functions.exprs import parse_decimal_text
+    from opstally.plans.explore import apply_promotion
+    df = spark.createDataFrame([("1e999",), ("9007199254740993",)], "x string")
+    assert [r[0] for r in df.select(parse_decimal_text("x")).collect()][0] is None
+    plan = [{"column_name": "x", "promoted": True, "result_type": "bigint", "source_type": "string"}]
+    assert apply_promotion(df, plan).collect()[1][0] == 9007199254740993
+
+
+def test_maker_labels_come_from_the_caller(spark):
+    from opstally.plans.cars import labelled_car_rows
+    df = spark.createDataFrame([("Tatra", "T1", "1", "2", "3", "4"), ("Skoda", "S", "1", "2", "3", "4")],
+                               "Manufacturer string, Model string, Sales_in_thousands string, "
+                               "Price_in_thousands string, Horsepower string, Fuel_efficiency string")
+    assert [r.Model_Label for r in labelled_car_rows(df, abbreviations={"Tatra": "Ta"}).collect()] == ["Ta T1", "Skoda S"]
+    assert [r.Model_Label for r in labelled_car_rows(df).collect()] == ["Tatra T1", "Skoda S"]
