@@ -63,7 +63,7 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.zeros(len(texts) * SIZE)
     gram = np.zeros(len(symbols), np.uint64)
     for n in range(3):
-        previous = np.concatenate((np.zeros(n, np.uint64), symbols[:len(symbols) - n]))
+        previous = np.concatenate((np.zeros(n, np.uint64), symbols))[:len(symbols)]
         gram = mix(gram + previous * np.uint64(0x9E3779B97F4A7C15) + np.uint64(n))
         use = symbols > 0 if n == 0 else (symbols > 0) | (np.roll(symbols, 1) > 0)
         slot = text[use] * SIZE + (gram[use] % np.uint64(SIZE)).astype(np.int64)

@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
 
     copies = classes.where("copies > 1").select("d1", "d2", F.col("member").alias("first"))
     return (profiles.join(copies, ["d1", "d2"], "left")
-            .withColumn("node", F.coalesce("first", "doc_id"))
+            .withColumn("node", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
             .join(components, "node", "left")
             .select("doc_id", "n_shingles",
                     F.coalesce("component", "node").alias("component_id"))

@@ -177,7 +177,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5,
         k, dimensions), "neighbours")
 
     counts = found.select("query_id", "vec_id").distinct().groupBy("query_id").agg(F.count("*").alias("n"))
-    short = queries.join(counts.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").where(f"coalesce(n, 0) < {k}")
+    short = stored(queries.join(counts.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+                   .where(f"coalesce(n, 0) < {k}").select("vec_id", "vector"), "short-queries")
     if not short.isEmpty():
         blocks = index.count() // BLOCK_VECTORS + 1
         everywhere = F.explode(F.expr(f"sequence(0L, {blocks} - 1L)"))
