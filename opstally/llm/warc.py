@@ -23,6 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.llm.storage import stored
+
 SHARD_BYTES = 32_000_000
 FILE_BYTES = 16_000_000
 MAX_SHARDS = 10_000
@@ -140,12 +142,14 @@ def write_archives(pages: DataFrame, folder: str, identical_from: int = 1000,
     pages = pages.select(F.col("page_id").cast("long"), "url", F.encode(html, "UTF-8").alias("payload"),
                          F.octet_length(html).cast("long").alias("payload_bytes"),
                          F.sha1(html).alias("payload_digest"))
-    light = pages.select("page_id", "payload_bytes", "payload_digest")
+    light = stored(pages.select("page_id", "payload_bytes", "payload_digest"), "page-digests")
     kept = (light.where(f"payload_bytes >= {identical_from}").groupBy("payload_digest")
             .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = light.join(kept, "payload_digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    # stored first, so that its real size decides how the pages are joined with it
+    revisits = stored(light.join(kept, "payload_digest").where("page_id < refers_to")
+                      .select("page_id", "refers_to").distinct(), "revisits")
 
-    rows, size = pages.agg(F.count("*"), F.sum("payload_bytes")).first()
+    rows, size = light.agg(F.count("*"), F.sum("payload_bytes")).first()
     shards = min(MAX_SHARDS, (size or 0) // shard_bytes + 1)
     every = max(1, rows // (shards * 100))  # about a hundred ids a shard decide the borders
     sample = np.sort([r[0] for r in light.where(f"page_id IS NOT NULL AND pmod(xxhash64(page_id), {every}) = 0")
