@@ -29,28 +29,31 @@ CACHED_PIECES = 500_000
 QUERY_PIECES = 60_000
 SLICE_BYTES = 4_000_000
 #: The recursion keeps the rows of every round, about n * n / 2 for n bytes;
-#: longer pieces are merged through a heap instead.
+#: longer pieces are merged through a heap instead.  Must stay below 512.
 LONG_PIECE = 500
 
+# ``place`` is piece * 512 + position, so that a round sorts by one number;
+# ``choice`` packs the lowest rank, then the places of the pair's two symbols
 MERGE_PAIRS = """
-WITH RECURSIVE state(piece, pos, token, unfinished) AS (
-  SELECT piece, pos, token, true FROM symbols
+WITH RECURSIVE state(place, token, unfinished) AS (
+  SELECT piece::BIGINT * 512 + pos, token, true FROM symbols
   UNION ALL
   (WITH pairs AS MATERIALIZED (
-     SELECT piece, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
-     FROM state WHERE unfinished WINDOW w AS (PARTITION BY piece ORDER BY pos)),
+     SELECT place, token, lead(token) OVER w AS next_token, lead(place) OVER w AS next_place
+     FROM state WHERE unfinished WINDOW w AS (ORDER BY place)),
    lowest AS (
-     SELECT piece, min(merged * 4294967296::BIGINT + pos) AS choice,
-            arg_min(next_pos, merged * 4294967296::BIGINT + pos) AS absorbed
-     FROM pairs JOIN merges ON token = first AND next_token = second GROUP BY piece)
-   SELECT pairs.piece, pos,
-          CASE WHEN pos = choice % 4294967296 THEN (choice // 4294967296)::INT ELSE token END,
+     SELECT place // 512 AS piece,
+            min(merged * 1099511627776::BIGINT + place % 512 * 512 + next_place % 512) AS choice
+     FROM pairs JOIN merges ON token = first AND next_token = second
+     WHERE place // 512 = next_place // 512 GROUP BY ALL)
+   SELECT place,
+          CASE WHEN place % 512 = choice // 512 % 512 THEN (choice // 1099511627776)::INT ELSE token END,
           choice IS NOT NULL
-   FROM pairs LEFT JOIN lowest ON pairs.piece = lowest.piece
-   WHERE absorbed IS NULL OR pos <> absorbed)
+   FROM pairs LEFT JOIN lowest ON place // 512 = piece
+   WHERE choice IS NULL OR place % 512 <> choice % 512)
 )
-SELECT piece, list(token ORDER BY pos) AS tokens FROM state WHERE NOT unfinished
-GROUP BY piece ORDER BY piece
+SELECT place // 512 AS piece, list(token ORDER BY place) AS tokens FROM state WHERE NOT unfinished
+GROUP BY ALL ORDER BY piece
 """
 
 JOIN_BYTES = """
