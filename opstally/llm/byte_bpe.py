@@ -26,7 +26,7 @@ from opstally.llm.token_counts import merged_symbols
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 CACHED_PIECES = 500_000
-QUERY_PIECES = 60_000
+QUERY_PIECES = 30_000
 SLICE_BYTES = 4_000_000
 #: The recursion keeps the rows of every round, about n * n / 2 for n bytes;
 #: longer pieces are merged through a heap instead.  Must stay below 512.
@@ -149,37 +149,46 @@ def _bpe(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def _encode(rank_file, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(rank_file, decoded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bpe = _bpe(rank_file.value)
     for batch in batches:
         for part in byte_slices(batch, "text", SLICE_BYTES):
             found = bpe.encode([t or "" for t in part.column("text").to_pylist()])
             offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found]))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], ["doc_id", "tokens"])
+            rows = pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], ["doc_id", "tokens"])
+            yield from _decoded(bpe, rows) if decoded else [rows]
+
+
+def _decoded(bpe: ByteBpe, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for at in range(0, rows.num_rows, 1000):
+        part = rows.slice(at, 1000)
+        tokens = part.column("tokens")
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), tokens, pa.array(bpe.decode(tokens), pa.binary())],
+            ["doc_id", "tokens", "decoded"])
 
 
 def _decode(rank_file, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bpe = _bpe(rank_file.value)
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            tokens = part.column("tokens")
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), tokens, pa.array(bpe.decode(tokens), pa.binary())],
-                ["doc_id", "tokens", "decoded"])
+        yield from _decoded(bpe, batch)
 
 
-def encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
+def encode(docs: DataFrame, rank_file: bytes, decoded: bool = False) -> DataFrame:
     """Token ids (doc_id, tokens) of every text of ``docs`` (doc_id, text).
 
     ``rank_file`` is the content of a vocabulary file with a base64 token and
     its rank per line.  Strings of special tokens are ordinary text.  Null
     texts count as empty and give an empty list; every input row gives a row.
+
+    ``decoded`` adds the bytes that the tokens decode to, as ``decode`` would,
+    in the same Python process: two in a row hold the tables twice.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(partial(_encode, shared), "doc_id long, tokens array<int>"))
+            .mapInArrow(partial(_encode, shared, decoded),
+                        "doc_id long, tokens array<int>" + (", decoded binary" if decoded else "")))
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:

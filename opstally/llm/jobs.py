@@ -44,8 +44,7 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE tokens and of their decoding."""
     with open(_tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    encoded = byte_bpe.encode(read_table(spark, base_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode(read_table(spark, base_dir, "documents"), ranks, decoded=True).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -33,7 +33,8 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, tokenizer_dir):
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
         base64.b64decode(t): int(r) for t, r in (line.split() for line in ranks.splitlines())})
     df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    for row in byte_bpe.decode(byte_bpe.encode(df, ranks), ranks).collect():
+    apart = byte_bpe.decode(byte_bpe.encode(df, ranks), ranks)
+    for row in apart.unionByName(byte_bpe.encode(df, ranks, decoded=True)).collect():
         text = TEXTS[row.doc_id] or ""
         assert row.tokens == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
