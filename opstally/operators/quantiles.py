@@ -31,7 +31,7 @@ def grouped_exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str
     names = names or [f"q{i}" for i in range(len(probs))]
     v = df.select(*group_cols, F.col(value_col).cast("double").alias("__v")).where(
         F.col("__v").isNotNull())
-    ranked = global_rank(v, [*group_cols, "__v"], rank_col="__r")
+    ranked = global_rank(v, [*group_cols, "__v"], rank_col="__r", rank_type="long")
     stats = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
                                             F.min("__r").alias("__first"))
     s = stats.alias("s")

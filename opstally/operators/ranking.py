@@ -93,9 +93,11 @@ def _bucket_expr(key_type: T.StructType, bounds: list) -> Column:
 
 
 def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
-                rows_per_bucket: int = 2_000_000) -> DataFrame:
+                rows_per_bucket: int = 2_000_000, rank_type: str = "int") -> DataFrame:
     """Add ``rank_col`` = 1..N following ``order``.
 
+    ``rank_type`` must hold N: use ``long`` where rows may pass 2**31.
+
     ``order`` lists column names (ascending) or ``(name, 'desc')`` pairs and
     must be a total order (end with the row key) for the ranks to be fixed.
     The keyed input is checkpointed (written once to the shared checkpoint
@@ -127,6 +129,6 @@ def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
         .alias("__rank_offset"))  # one row per bucket: bounded by the bucket count
     w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
     ranked = (b.join(F.broadcast(offsets), _BUCKET)
-              .withColumn(rank_col, (F.col("__rank_offset") + F.row_number().over(w)).cast("int"))
+              .withColumn(rank_col, (F.col("__rank_offset") + F.row_number().over(w)).cast(rank_type))
               .drop(_KEY, _BUCKET, "__rank_offset"))
     return ranked

@@ -153,25 +153,18 @@ def shipment_and_volume_checks(run: InventoryRun, min_orders: int = 3000,
 FORBIDDEN_COUNT_WORDS = ("stockout", "replenishment")
 
 
-# Columns of the published count queue, checked for enterprise-stockout fields.
-COUNT_QUEUE_COLUMNS = [
-    "priority_rank", "sku", "product_name", "category", "location", "zone",
-    "latest_system_qty", "latest_physical_qty", "quantity_variance", "absolute_quantity_variance",
-    "unit_cost", "inventory_value", "location_adjustment_exposure", "variance_event_count",
-    "recurring_variance", "count_records", "recount_count", "recount_rate", "transaction_volume",
-    "location_recurrence_flag", "control_tier", "control_reason", "count_action_flag",
-    "priority_score", "recommended_count_frequency"]
-
-
 def queue_output_checks(run: InventoryRun, expected_pairs: int | None = None,
-                        count_queue_columns: list[str] | None = None) -> DataFrame:
+                        replenishment: DataFrame | None = None,
+                        count_queue: DataFrame | None = None,
+                        stockout: DataFrame | None = None) -> DataFrame:
     """Reconciliation of both queues and the stockout report.
 
-    The checks need each row's tier and flags, not its rank, so they read
-    the unranked queue rows (the stockout rows are the action rows).
+    The outputs are checked as given, for example as read back from where they
+    were written; one that is not given is taken from ``run``.
     """
-    repl, cq = run.replenishment_tiers, run.count_tiers
-    so = repl.where(F.col("action_flag") == "Y")
+    repl = run.replenishment if replenishment is None else replenishment
+    cq = run.count_queue if count_queue is None else count_queue
+    so = run.stockout if stockout is None else stockout
     r = repl.agg(F.count(F.lit(1)).alias("r_rows"),
                  F.count_if(F.col("replenishment_tier").isin(TIERS)).alias("r_tiered"),
                  F.count_distinct("sku").alias("r_skus"),
@@ -187,8 +180,7 @@ def queue_output_checks(run: InventoryRun, expected_pairs: int | None = None,
     pc = run.pairs.agg(F.count(F.lit(1)).alias("pair_count"))
     one = r.crossJoin(c).crossJoin(s).crossJoin(ms).crossJoin(pc)
     expected = F.lit(expected_pairs) if expected_pairs is not None else F.col("pair_count")
-    published = count_queue_columns or COUNT_QUEUE_COLUMNS
-    bad_cols = [c_ for c_ in published if any(w in c_.lower() for w in FORBIDDEN_COUNT_WORDS)]
+    bad_cols = [c_ for c_ in cq.columns if any(w in c_.lower() for w in FORBIDDEN_COUNT_WORDS)]
     return check_rows(one, [
         ("replenishment_tier_reconciliation", flag(F.col("r_tiered") != F.col("r_rows")),
          _txt(F.col("r_tiered").cast("string"), " tiered of ", F.col("r_rows").cast("string"))),

@@ -3,8 +3,9 @@ reports, the KPI and check tables, and the publication gate.
 
 Order of work: every input's column names and order are checked first (a
 schema check, no data read); the source checks are computed before any
-queue; the six report tables are written with fixed column order (the queues
-in rank order) even when checks fail; and the gate decides afterwards
+queue; the report tables are written with fixed column order (the queues in
+rank order) even when checks fail; the output checks read the written queues;
+and the gate decides afterwards
 whether the written set may be published.
 """
 
@@ -76,8 +77,6 @@ def run_inventory_analysis(spark: SparkSession, base_dir: str, out_dir: str,
                      .unionByName(q.source_reference_checks(run))
                      .unionByName(q.shipment_and_volume_checks(run)))
     source_rows = source_checks.collect()  # 17 rows, computed before any queue
-    checks = spark.createDataFrame(source_rows, source_checks.schema).unionByName(
-        q.queue_output_checks(run, count_queue_columns=REPORT_COLUMNS["cycle_count_queue"]))
     reports = {
         "replenishment_queue": (run.replenishment, [F.col("priority_rank")], False),
         "cycle_count_queue": (run.count_queue, [F.col("priority_rank")], False),
@@ -85,13 +84,22 @@ def run_inventory_analysis(spark: SparkSession, base_dir: str, out_dir: str,
         "location_variance_summary": (run.locations, [F.col("priority_rank")], False),
         "kpi_summary": (run.kpis(DEFAULT_NOTES if caller_notes is None else caller_notes),
                         None, True),
-        "data_quality_checks": (checks, None, True),
     }
     manifest = []
-    for name, (df, order, single) in reports.items():
+
+    def write(name: str, df: DataFrame, order, single: bool) -> None:
         cols = REPORT_COLUMNS[name]
         rows = write_report(df.select(*cols), f"{out_dir}/{name}", order, single_file=single)
         manifest.append((name, int(rows), len(cols)))
+
+    for name, report in reports.items():
+        write(name, *report)
+    written = read_outputs(spark, out_dir)
+    checks = spark.createDataFrame(source_rows, source_checks.schema).unionByName(
+        q.queue_output_checks(run, replenishment=written["replenishment_queue"],
+                              count_queue=written["cycle_count_queue"],
+                              stockout=written["stockout_risk_report"]))
+    write("data_quality_checks", checks, None, True)
     return spark.createDataFrame(manifest, "report_name string, row_count bigint, column_count int")
 
 

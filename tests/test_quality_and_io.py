@@ -72,6 +72,31 @@ def test_routine_majority_fails_at_exactly_half(spark):
     assert checks["count_queue_has_no_enterprise_stockout"]["records_affected"] == 0
 
 
+@pytest.mark.parametrize("check, output, fault", [
+    ("replenishment_tier_reconciliation", "replenishment",
+     lambda df: df.withColumn("replenishment_tier", F.lit("Urgent"))),
+    ("replenishment_output_sku_grain", "replenishment", lambda df: df.unionByName(df)),
+    ("replenishment_routine_majority", "replenishment",
+     lambda df: df.withColumn("replenishment_tier", F.lit("High"))),
+    ("count_tier_reconciliation", "count_queue", lambda df: df.withColumn("control_tier", F.lit(None))),
+    ("count_output_all_sku_locations", "count_queue", lambda df: df.unionByName(df)),
+    ("count_routine_majority", "count_queue", lambda df: df.withColumn("control_tier", F.lit("High"))),
+    ("stockout_report_sku_grain", "stockout", lambda df: df.unionByName(df)),
+    ("stockout_report_tier_filter", "stockout",
+     lambda df: df.withColumn("replenishment_tier", F.lit("Routine"))),
+    ("count_queue_has_no_enterprise_stockout", "count_queue",
+     lambda df: df.withColumn("stockout_flag", F.lit("N"))),
+])
+def test_each_output_check_fails_on_a_faulty_output(spark, check, output, fault):
+    # the outputs are made faulty for the test
+    run = _tiny_run(spark)
+    good = {"replenishment": run.replenishment, "count_queue": run.count_queue,
+            "stockout": run.replenishment.limit(1).withColumn("action_flag", F.lit("Y"))
+            .withColumn("replenishment_tier", F.lit("High"))}
+    found = q.queue_output_checks(run, **good | {output: fault(good[output])})
+    assert found.where(F.col("check_name") == check).first()["status"] == "FAIL"
+
+
 def _write_csv(path, text):
     with open(path, "w", newline="") as f:
         f.write(text)
