@@ -264,6 +264,14 @@ def explorer_histogram(df: DataFrame, x: str, split: str | None = None,
     return equal_width_bins(rows, "__x", bins, group_cols=[F.col("split_value")])
 
 
+def explorer_text_histogram(df: DataFrame, x: str, split: str | None = None) -> DataFrame:
+    """Rows per value of a text column and split value; null values are left out."""
+    split = kept_split(df, split, "histogram")
+    return (df.where(F.col(f"`{x}`").isNotNull())
+            .groupBy(_split_col(split), F.col(f"`{x}`").cast("string").alias("category"))
+            .agg(F.count(F.lit(1)).alias("entries")))
+
+
 def text_label(c):
     return F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("<NA>"))
 

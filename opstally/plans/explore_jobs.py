@@ -70,6 +70,11 @@ def explorer_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.explorer_histogram(_typed_athletes(spark, base_dir), "Year", "Season")
 
 
+def explorer_text_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries per sport and season."""
+    return explore.explorer_text_histogram(_typed_athletes(spark, base_dir), "Sport", "Season")
+
+
 def explorer_top_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.explorer_top_values(_typed_athletes(spark, base_dir), "Team")
 
@@ -92,6 +97,11 @@ def facet_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                 {"Manufacturer": "All"})
 
 
+def chest_pain_facet_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chest-pain codes found among the patients of sex code 1."""
+    return explore.facet_values(Tables(spark, base_dir).heart_patients, "cp", {"sex": 1})
+
+
 def labelled_car_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cars.labelled_car_rows(Tables(spark, base_dir).car_models)
 
