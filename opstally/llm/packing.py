@@ -2,15 +2,16 @@
 
 Documents longer than a sequence are cut into full sequences and a rest.  The
 rests are dealt at random to groups, and each group packs its share from long
-to short: open sequences are ordered by free space, and the search goes from
-the tightest fit upwards until one has no conflict.  Every sequence carries
-bitmaps of the sources and duplicate clusters in it.
+to short: each piece goes to the open sequence with the tightest fit among
+those without a conflict, or opens a new one.  Every sequence has bitmaps of the
+sources and duplicate clusters in it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,60 +22,46 @@ GROUP_PIECES = 20_000
 PIECE = "struct<doc_id:long,start:long,length:long>"
 
 
-def _bits(labels: list, sequences: int) -> list[int]:
-    """A bit per piece; pieces with a common bit may not share a sequence.
+def _bits(labels: list) -> tuple[list[tuple[int, np.uint64] | None], int]:
+    """Row and bit of each label in the bitmaps, and the number of rows.
 
-    Pieces of one label conflict.  A label with more pieces than there are
-    sequences gets several bits in turn, so that its pieces spread evenly.
+    None for a label that no other piece has.
     """
     counts = Counter(labels)
-    bits, used, seen = {}, [], Counter()
-    for label in labels:
-        if label is None or pd.isna(label) or counts[label] == 1:
-            used.append(0)
-            continue
-        slots = 1 + counts[label] * 5 // (4 * sequences)
-        slot = seen[label] % slots
-        seen[label] += 1
-        used.append(1 << bits.setdefault((label, slot), len(bits)))
-    return used
+    places: dict = {}
+    used = [None if pd.isna(label) or counts[label] == 1 else places.setdefault(label, len(places))
+            for label in labels]
+    return [None if n is None else (n // 64, np.uint64(1 << n % 64)) for n in used], len(places) // 64 + 1
 
 
 def pack(lengths: list[int], sources: list, clusters: list, capacity: int) -> list[list[int]]:
-    """Indices of the pieces in each sequence."""
-    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    sequences = max(1, -(-sum(lengths) // capacity))
-    source_bits = dict(zip(order, _bits([sources[i] for i in order], sequences)))
-    cluster_bits = dict(zip(order, _bits([clusters[i] for i in order], sequences)))
+    """Indices of the pieces in each sequence; no two share a source or cluster."""
+    kinds = []
+    for labels in (sources, clusters):
+        bits, rows = _bits(labels)
+        kinds.append((bits, np.zeros((rows, len(lengths)), np.uint64)))
     packed: list[list[int]] = []
-    maps: list[tuple[int, int]] = []
-    free: list[list[int]] = [[] for _ in range(capacity + 1)]
-    levels = 0  # bit r is set while some sequence has r tokens free
-    for i in order:
-        source, cluster, need = source_bits[i], cluster_bits[i], lengths[i]
-        left, rest = need, levels >> need
-        chosen = None
-        while rest and chosen is None:
-            step = (rest & -rest).bit_length() - 1
-            left, rest = left + step, rest >> step
-            chosen = next((s for s in reversed(free[left])
-                           if not (maps[s][0] & source or maps[s][1] & cluster)), None)
-            if chosen is None:
-                left, rest = left + 1, rest >> 1
-        if chosen is None:
-            chosen, left = len(packed), capacity
+    free = np.zeros(len(lengths), np.int64)
+    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        opened = len(packed)
+        left = free[:opened] - lengths[i]
+        barred = left < 0
+        for bits, maps in kinds:
+            if bits[i]:
+                row, bit = bits[i]
+                barred |= (maps[row, :opened] & bit) != 0
+        left[barred] = capacity
+        chosen = int(left.argmin()) if opened else 0
+        if not opened or left[chosen] == capacity:
+            chosen = opened
             packed.append([])
-            maps.append((0, 0))
-        else:
-            free[left].remove(chosen)
-            if not free[left]:
-                levels &= ~(1 << left)
+            free[chosen] = capacity
         packed[chosen].append(i)
-        maps[chosen] = maps[chosen][0] | source, maps[chosen][1] | cluster
-        left -= need
-        if left:
-            free[left].append(chosen)
-            levels |= 1 << left
+        free[chosen] -= lengths[i]
+        for bits, maps in kinds:
+            if bits[i]:
+                row, bit = bits[i]
+                maps[row, chosen] |= bit
     return packed
 
 
@@ -95,13 +82,14 @@ def pack_documents(docs: DataFrame, length: Column, source: Column, cluster: Col
     """Pack ``docs`` into sequences of at most ``capacity`` tokens.
 
     ``length`` counts a document's tokens, ``source`` and ``cluster`` name what
-    should not meet in one sequence.  Returns sequence_id, doc_ids, pieces
+    never meets in one sequence.  Returns sequence_id, doc_ids, pieces
     (doc_id, start and length in tokens) and used.
 
     Every token of every document is in exactly one piece.  Documents of null
     or no length have nothing to pack.  Null sources and clusters conflict with
-    nothing.  A source or cluster with more documents than sequences must meet
-    itself; its documents then spread evenly.
+    nothing.  A frequent source or cluster takes a sequence for each of its
+    documents, even if these stay partly empty; pass a null ``source`` where
+    full sequences matter more.
     """
     sized = stored(docs.select(F.col("doc_id").cast("long"), length.cast("long").alias("n"),
                                source.cast("string").alias("source"), cluster.cast("string").alias("cluster"))

@@ -10,7 +10,7 @@ import pytest
 from opstally.llm.components import connected_components
 from opstally.llm.language_id import identify_languages, train_language_model
 from opstally.llm.near_duplicates import near_duplicates
-from opstally.llm.packing import pack_documents
+from opstally.llm.packing import pack, pack_documents
 from opstally.llm.repeated_passages import remove_repeated_passages
 from opstally.llm.winnowing import Fingerprints, fingerprint, likeness
 from pyspark.sql import functions as F
@@ -161,3 +161,12 @@ def test_packing_keeps_every_token_and_conflicts_apart(spark):
                 assert (piece.doc_id, at) not in tokens
                 tokens[piece.doc_id, at] = 1
     assert len(tokens) == sum(r[1] or 0 for r in rows)
+
+
+def test_packing_opens_a_sequence_for_each_piece_of_a_frequent_label():
+    lengths, same, other = [10] * 60 + [90] * 5, ["x"] * 60 + [None] * 5, [f"y{i}" for i in range(65)]
+    for labels in ((same, other), (other, same)):
+        packed = pack(lengths, *labels, capacity=100)
+        assert sorted(i for sequence in packed for i in sequence) == list(range(65))
+        assert all(sum(i < 60 for i in sequence) <= 1 for sequence in packed)
+        assert len(packed) == 60
