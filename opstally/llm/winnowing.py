@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from opstally.llm.hashing import byte_slices, mix, powers
 
-GRAM = 16
-WINDOW = 100
+# passages of 27 code points or more are found, also in short texts
+GRAM = 8
+WINDOW = 20
 LOW = np.uint64(0xFFFFFFFF)
 
 

@@ -127,6 +127,14 @@ def test_shared_passages_share_a_fingerprint(spark):
     assert tuple(rows[1]) == (0, 1.0)
 
 
+def test_short_texts_with_a_common_half_share_a_fingerprint():
+    rng = random.Random(6)
+    for _ in range(100):
+        common, a, b = ("".join(rng.choices("abcdefghij é", k=27)) for _ in range(3))
+        found = Fingerprints([a + common, common + b])
+        assert set(found.hashes[:found.bounds[1]]) & set(found.hashes[found.bounds[1]:])
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     parts = {"en": ["the", "ing", "with", "and"], "de": ["ung", "sch", "der", "über"],
