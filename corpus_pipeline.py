@@ -19,16 +19,16 @@ from opstally.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without any language: null texts and those with no letter.
+    """Set ``lang`` to the language of the text; drop null texts and those with no letter.
 
-    A missing ``lang`` is filled in.  Without labelled documents to learn from
-    nothing can be told, and all stay.
+    Without labelled documents to learn from no language can be told, and
+    ``lang`` stays as it is.
     """
     model = train_language_model(docs, usable=F.lit(True))
     if not model.families:
-        return docs
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     known = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

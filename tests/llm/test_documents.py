@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from opstally.llm.components import connected_components
 from opstally.llm.language_id import identify_languages, train_language_model
 from opstally.llm.near_duplicates import near_duplicates
@@ -153,6 +154,17 @@ def test_language_of_held_out_texts(spark):
     assert identify_languages(df, empty).select("lang_pred").distinct().first()[0] == "und"
 
 
+def test_language_stage_decides_with_and_without_labels(spark):
+    texts = {"en": "the thing with the king and", "de": "der schaum und die übung"}
+    rows = [(i, texts[lang], lang) for i in range(60) for lang in [("en", "de")[i % 2]]]
+    rows += [(100, texts["en"], "de"), (101, None, "en"), (102, "12 ***", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()}
+    assert got == {i: ("en", "de")[i % 2] for i in range(60)} | {100: "en"}
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in keep_known_languages(spark, bare, "").collect()} == set(got)
+
+
 def test_packing_keeps_every_token_and_conflicts_apart(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice([5, 40, 99, 100, 101, 350]), f"s{i}", f"c{i // 2}") for i in range(200)]
