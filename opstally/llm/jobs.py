@@ -85,11 +85,20 @@ def folded_text(text: str) -> Column:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents packed into sequences of 4096 words.
 
-    Documents of one source, or with the same text but for case and white
-    space, are kept apart.
+    Documents of one source are kept apart, and so are near copies: five-word
+    shingles without regard to case, Jaccard similarity of 0.8 or more.
     """
-    docs = read_table(spark, base_dir, "documents")
-    return pack_documents(docs, count_words("text"), F.col("source"), folded_text("text"), capacity=4096)
+    # doc_id may be missing or repeated, so the key has bits of the text too; it
+    # keeps the order of doc_id, as copies are compared with the earliest first
+    digest = F.xxhash64("text")
+    docs = read_table(spark, base_dir, "documents").withColumn(
+        "key", F.shiftleft(F.coalesce(F.col("doc_id").cast("long"), digest), 20)
+        .bitwiseOR(F.shiftrightunsigned(digest, 44)))
+    copies = near_duplicates(docs.select(F.col("key").alias("doc_id"), F.lower("text").alias("text")),
+                             shingle_words=5, percent=80)
+    clusters = copies.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("cluster"))
+    sized = docs.select("key", "doc_id", "source", count_words("text").alias("n_words")).join(clusters, "key")
+    return pack_documents(sized, F.col("n_words"), F.col("source"), F.col("cluster"), capacity=4096)
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:

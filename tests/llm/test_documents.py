@@ -9,6 +9,7 @@ import pytest
 
 from corpus_pipeline import keep_known_languages
 from opstally.llm.components import connected_components
+from opstally.llm.jobs import packed_sequences
 from opstally.llm.language_id import identify_languages, train_language_model
 from opstally.llm.near_duplicates import near_duplicates
 from opstally.llm.packing import pack, pack_documents
@@ -190,3 +191,15 @@ def test_packing_opens_a_sequence_for_each_piece_of_a_frequent_label():
         assert sorted(i for sequence in packed for i in sequence) == list(range(65))
         assert all(sum(i < 60 for i in sequence) <= 1 for sequence in packed)
         assert len(packed) == 60
+
+
+def test_packed_sequences_keep_near_copies_apart(spark, tmp_path):
+    base = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(base[:50] + [f"new{i}"] + base[51:]), f"s{i}") for i in range(6)]
+    rows += [(None, " ".join(base).upper(), "s6"), (None, " ".join(base), "s7"), (8, "some other text", "s8")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    packed = packed_sequences(spark, str(tmp_path)).collect()
+    assert sum(row.used for row in packed) == 803
+    assert len(packed) == 8
+    assert all(sum(p.length == 100 for p in row.pieces) == 1 for row in packed)
