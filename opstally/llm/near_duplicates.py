@@ -26,7 +26,7 @@ from opstally.llm.superminhash import band_keys, signatures
 
 SIGNATURE = 96
 BAND_ROWS = 4
-CELLS = 32
+SKETCH_WORDS = 32
 
 
 def _distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,8 @@ def _rare_shingles(percent: int):
     With shingles ordered from rare to common, a set of n shares one of the
     first n - ceil(percent * n / 100) + 1 with any set that is similar enough.
     ``own`` counts the shingles that no other set has; they come first in that
-    order.  The others are counted in cells by hash value.
+    order.  Each of the others flips one bit of the sketch, so two sketches
+    differ in at most as many bits as the sets differ in shingles.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,14 +125,15 @@ def _rare_shingles(percent: int):
             own = size - counts
             prefix = size - -(-percent * size // 100) + 1 - own
             use = rank < prefix[text]
-            cells = np.bincount(text * CELLS + shingle % CELLS, minlength=len(counts) * CELLS)
-            cells = cells.reshape(-1, CELLS).astype(np.int32)
+            bits = SKETCH_WORDS * 64
+            odd = np.bincount(text * bits + shingle % bits, minlength=len(counts) * bits) % 2 == 1
+            sketch = np.packbits(odd.reshape(-1, bits), axis=1).view(np.int64)
             text, shingle = text[use], shingle[order][use]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), batch.column("component").take(pa.array(text)),
                  pa.array(size[text]), pa.array(own[text]), pa.array(shingle),
-                 *(pa.array(cells[text, c]) for c in range(CELLS))],
-                ["doc_id", "component", "n", "own", "shingle", *(f"c{c}" for c in range(CELLS))])
+                 *(pa.array(sketch[text, w]) for w in range(SKETCH_WORDS))],
+                ["doc_id", "component", "n", "own", "shingle", *(f"s{w}" for w in range(SKETCH_WORDS))])
     return run
 
 
@@ -140,7 +142,7 @@ def _open_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, perc
 
     Besides sharing a rare shingle, the sets may differ in no more than
     (100 - percent) / (100 + percent) of their summed sizes.  They differ at
-    least in their own shingles and in the differences between their cells.
+    least in their own shingles and in one more for each bit of their sketches.
     """
     labelled = (members.join(components.withColumnRenamed("node", "member"), "member", "left")
                 .withColumn("component", F.coalesce("component", "member")))
@@ -155,12 +157,12 @@ def _open_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, perc
     common = shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     shared = (shingles.join(common, "shingle").groupBy("doc_id", "component", "n")
               .agg(F.collect_list(F.struct("df", "shingle")).alias("shared")))
-    cells = [f"c{c}" for c in range(CELLS)]
+    words = [f"s{w}" for w in range(SKETCH_WORDS)]
     rare = shared.mapInArrow(
         _rare_shingles(percent), "doc_id long, component long, n long, own long, shingle long, "
-        + ", ".join(f"{c} int" for c in cells))
+        + ", ".join(f"{w} long" for w in words))
     a, b = rare.alias("a"), rare.alias("b")
-    apart = " + ".join(["a.own + b.own", *(f"abs(a.{c} - b.{c})" for c in cells)])
+    apart = " + ".join(["a.own + b.own", *(f"bit_count(a.{w} ^ b.{w})" for w in words)])
     return (a.join(b, F.expr(
         f"a.shingle = b.shingle AND a.doc_id < b.doc_id AND a.component <> b.component "
         f"AND {100 + percent} * ({apart}) <= {100 - percent} * (a.n + b.n)"))
