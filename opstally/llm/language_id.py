@@ -38,6 +38,7 @@ FAMILIES = {
 UNDETERMINED = "und"
 SIZE = 8192
 ROWS = 500
+TRAINING_ROWS = 100
 
 
 @lru_cache(maxsize=1)
@@ -75,27 +76,36 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_svm(x: np.ndarray, y: np.ndarray, steps: int = 200, cost: float = 20.0) -> np.ndarray:
-    """Weights and bias of a linear machine with squared hinge loss.
+    """Weights and bias (last) of a linear machine with squared hinge loss.
 
-    Accelerated gradient descent; both classes weigh the same.
+    Accelerated gradient descent in single precision; both classes weigh the same.
     """
-    x = np.hstack((x, np.ones((len(x), 1), np.float32)))
-    share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    w = ahead = np.zeros(x.shape[1])
-    rate = 1 / (1 + 4 * cost)
+    y = y.astype(np.float32)
+    share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(np.float32)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
+    rate = np.float32(1 / (1 + 4 * cost))
     for step in range(steps):
-        short = np.maximum(1 - y * (x @ ahead), 0)
-        new = ahead - rate * (ahead - 2 * cost * ((share * short * y) @ x))
-        ahead = new + step / (step + 3) * (new - w)
+        short = share * y * np.maximum(1 - y * (x @ ahead[:-1] + ahead[-1]), 0)
+        slope = np.append(short @ x, short.sum())
+        new = ahead - rate * (ahead - np.float32(2 * cost) * slope)
+        ahead = new + np.float32(step / (step + 3)) * (new - w)
         w = new
     return w
 
 
 def _train(table: pa.Table) -> pa.Table:
-    x, letters = features(table.column("text").to_pylist())
+    """One machine from its sample; features are made in slices, so memory is one matrix."""
+    x, done = np.empty((table.num_rows, SIZE), np.float32), 0
+    for batch in table.to_batches():
+        for part in byte_slices(batch, "text", rows=TRAINING_ROWS):
+            x[done:done + part.num_rows] = features(part.column("text").to_pylist())[0]
+            done += part.num_rows
     y = np.where(table.column("positive").to_numpy(), 1.0, -1.0)
+    lettered = x.any(axis=1)
+    if not lettered.all():
+        x, y = x[lettered], y[lettered]
     return pa.table({"machine": [table.column("machine")[0].as_py()],
-                     "weights": [train_svm(x[letters > 0], y[letters > 0])]})
+                     "weights": [train_svm(x, y).astype(np.float64)]})
 
 
 @dataclass(frozen=True)
@@ -142,8 +152,8 @@ def train_language_model(docs: DataFrame, usable: Column, per_language: int = 40
     """Learn from the ``usable`` rows of ``docs`` (doc_id, text, lang).
 
     About ``per_language`` documents of each language are drawn by a hash of
-    doc_id; rows without text or lang are not used.  No row gives a model that
-    answers "und" for everything.
+    doc_id and text; rows without text or lang are not used.  No row gives a
+    model that answers "und" for everything.
     """
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
     rows = docs.where(usable).where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
@@ -165,7 +175,7 @@ def train_language_model(docs: DataFrame, usable: Column, per_language: int = 40
                                    for codes, positive in ((yes, True), (no, False)) for code in codes],
                                   "machine string, lang string, positive boolean")
     sample = (rows.join(F.broadcast(share), "lang")
-              .where("pmod(xxhash64(doc_id), 1000000) < share * 1000000"))
+              .where("pmod(xxhash64(doc_id, text), 1000000) < share * 1000000"))
     trained = (sample.join(F.broadcast(roles), "lang").groupBy("machine")
                .applyInArrow(_train, "machine string, weights array<double>").collect())
     return LanguageModel(members, {r["machine"]: np.array(r["weights"]) for r in trained})
