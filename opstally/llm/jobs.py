@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.llm import byte_bpe
+from opstally.llm.exact_duplicates import exact_duplicates
 from opstally.llm.language_id import identify_languages, train_language_model
+from opstally.llm.lexical_search import ranked_search
 from opstally.llm.near_duplicates import near_duplicates
 from opstally.llm.packing import pack_documents
 from opstally.llm.repeated_passages import remove_repeated_passages
@@ -106,3 +108,18 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = scratch_path(spark, "archives")
     write_archives(read_table(spark, base_dir, "pages"), folder)
     return read_archives(spark, folder).drop("payload", "url")
+
+
+def benchmark_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents closest to each benchmark item, to find leaked answers."""
+    return ranked_search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its exact copies.
+
+    Documents with an id below the mean count as those of earlier deliveries.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    mean = docs.agg(F.avg("doc_id")).first()[0]
+    return exact_duplicates(docs, F.col("doc_id") < F.lit(mean))
