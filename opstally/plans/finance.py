@@ -295,3 +295,32 @@ def receivables_by_payment_terms(sales: DataFrame, receipts: DataFrame,
         F.round(F.lit(100.0) * F.try_divide(F.col("overdue_balance").cast("double"),
                                             F.col("open_balance").cast("double")), 2)
         .alias("overdue_share_pct"))
+
+
+def cash_collection_curve(sales: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Share of each order month's revenue collected by each later month.
+
+    One row per order month and number of months after it with a receipt, and
+    always one for the order month itself.  Orders and receipts that were sent
+    twice count once; receipts without an amount or a known order are left out.
+    Earlier payments have negative months; overpayment may lift the share above
+    100 percent.
+    """
+    orders = order_economics(sales.dropDuplicates(["order_id"])).select(
+        "order_id", _month("order_date").alias("order_month"), "revenue")
+    booked = orders.groupBy("order_month").agg(_sum0("revenue").alias("booked_revenue"))
+    paid = (receipts.where("cash_received IS NOT NULL").dropDuplicates(["receipt_id"])
+            .groupBy("order_id", _month("receipt_date").alias("paid_month"))
+            .agg(F.sum("cash_received").alias("cash")))
+    after = F.months_between("paid_month", "order_month").cast("int")
+    cells = (paid.join(orders, "order_id").groupBy("order_month", after.alias("months_after_order"))
+             .agg(F.sum("cash").alias("cash")))
+    first = booked.select("order_month", F.lit(0).alias("months_after_order"), F.lit(0).cast(MONEY).alias("cash"))
+    curve = (cells.unionByName(first).groupBy("order_month", "months_after_order")
+             .agg(_sum0("cash").alias("cash_received")).join(booked, "order_month"))
+    so_far = F.sum("cash_received").over(  # at most one row per calendar month in each window
+        Window.partitionBy("order_month").orderBy("months_after_order")).cast(MONEY)
+    return curve.withColumn("cumulative_cash_received", so_far).select(
+        "order_month", "months_after_order", "booked_revenue", "cash_received", "cumulative_cash_received",
+        F.try_divide(F.lit(100.0) * F.col("cumulative_cash_received").cast("double"),
+                     F.col("booked_revenue").cast("double")).alias("collected_pct"))

@@ -141,3 +141,8 @@ def load_finance_database(spark: SparkSession, paths: dict[str, str], as_of=AS_O
 def receivables_by_payment_terms_job(spark: SparkSession, base_dir: str) -> DataFrame:
     s, r, _ = _t(spark, base_dir)
     return fin.receivables_by_payment_terms(s, r, AS_OF)
+
+
+def cash_collection_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return fin.cash_collection_curve(t.sales_orders, t.cash_receipts)

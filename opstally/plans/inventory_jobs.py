@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from opstally.plans import inventory as inv
 from opstally.plans import quality as q
 from opstally.plans import sql_rules as sr
+from opstally.plans import stock_flow as flow
+from opstally.plans.demand import sku_demand_forecast
 from opstally.plans.inventory import InventoryRun
+from opstally.plans.tier_changes import replenishment_tier_changes
+from opstally.session import ensure_checkpoint_dir, scratch_path
 from opstally.sources.tables import Tables
 
 
@@ -208,3 +212,29 @@ def movement_posting_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inventory_accuracy_by_zone_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.inventory_accuracy_by_zone(_run(spark, base_dir).pairs)
+
+
+def stock_ledger_reconciliation_job(spark: SparkSession, base_dir: str,
+                                    rejected_path: str | None = None) -> DataFrame:
+    """Stock changes against movements; those that cannot be counted are written
+    as a table to ``rejected_path`` (by default a new folder in the checkpoint folder)."""
+    t = Tables(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    transactions = flow.latest_transactions(t.stock_movements).checkpoint(eager=True)
+    flow.rejected_transactions(transactions).write.parquet(
+        rejected_path or scratch_path(spark, "rejected-movements"))
+    return flow.stock_ledger_reconciliation(t.inventory_snapshot, transactions)
+
+
+def adjustment_value_drivers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flow.adjustment_value_drivers(flow.latest_transactions(t.stock_movements), t.product_master)
+
+
+def replenishment_tier_changes_job(spark: SparkSession, base_dir: str, days_back: int = 7) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return replenishment_tier_changes(t.product_master, t.inventory_snapshot, t.sku_orders, days_back)
+
+
+def sku_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sku_demand_forecast(Tables(spark, base_dir).sku_orders)

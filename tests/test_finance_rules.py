@@ -73,3 +73,17 @@ def test_margin_is_null_at_zero_revenue(spark):
     sales = spark.createDataFrame([sale("o1", dt.date(2024, 1, 10), units=0)], SALES_ORDERS)
     r = fin.product_performance(sales).first()
     assert r["revenue"] == Decimal("0.00") and r["gross_margin_pct"] is None
+
+
+def test_collection_curve_of_a_month(spark):
+    sales = spark.createDataFrame([sale("o1", dt.date(2024, 1, 31)), sale("o1", dt.date(2024, 1, 31)),
+                                   sale("o2", dt.date(2024, 1, 2)), sale("o3", dt.date(2024, 5, 2), units=0)], SALES_ORDERS)
+    paid = [("r1", "o1", dt.date(2024, 2, 1), "50.00"), ("r1", "o1", dt.date(2024, 2, 1), "50.00"),
+            ("r2", "o2", dt.date(2023, 12, 31), "20.00"), ("r3", "o2", dt.date(2025, 1, 1), "150.00"),
+            ("r4", "unknown", dt.date(2024, 1, 1), "9.00"), ("r5", "o2", dt.date(2024, 1, 9), None)]
+    receipts = spark.createDataFrame([(*r, a and Decimal(a)) for *r, a in paid], CASH_RECEIPTS)
+    got = [(r.order_month, r.months_after_order, float(r.cash_received), r.collected_pct)
+           for r in fin.cash_collection_curve(sales, receipts).orderBy("order_month", "months_after_order").collect()]
+    january = dt.date(2024, 1, 1)
+    assert got == [(january, -1, 20.0, 10.0), (january, 0, 0.0, 10.0), (january, 1, 50.0, 35.0),
+                   (january, 12, 150.0, 110.0), (dt.date(2024, 5, 1), 0, 0.0, None)]
