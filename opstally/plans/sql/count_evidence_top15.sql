@@ -95,7 +95,11 @@ cq AS (
          CASE WHEN recurring THEN 'Y' ELSE 'N' END AS recurring_variance, count_records, recount_count,
          round(rate * 100, 2) AS recount_rate, transaction_volume, location_recurrence_flag,
          control_tier,
-         CASE control_tier WHEN 'Critical' THEN 'Critical: recurring variance with repeated recounts at a location where variances recur' WHEN 'High' THEN 'High: recurring variance with recounts or large adjustment exposure' WHEN 'Watch' THEN 'Watch: a variance, recount or recurring difference is present' WHEN 'Routine' THEN 'Routine: no open variance signal' END
+         COALESCE(NULLIF(concat_ws('; ',
+           CASE WHEN absolute_quantity_variance > 0 THEN 'count is off' END, CASE WHEN recurring THEN 'was off before' END,
+           CASE WHEN recount_count > 0 THEN 'had recounts' END,
+           CASE WHEN location_recurrence_flag = 'Y' THEN 'location often off' END,
+           CASE WHEN control_tier = 'High' AND recount_count < 2 THEN 'top adjustment value' END), ''), 'counts agree')
            AS control_reason,
          CASE WHEN control_tier IN ('Critical', 'High') THEN 'Y' ELSE 'N' END AS count_action_flag,
          round(score, 2) AS priority_score,
