@@ -1,134 +1,51 @@
 """Global 1..N ranking without collapsing the data into one partition.
 
 ``row_number()`` over a window with no partition key moves every row into a
-single task.  Instead the rows are split into buckets that are contiguous in
-the sort order, by comparing the full sort key (tie-break columns included,
-so one heavily repeated score is still split across buckets) with literal
-bounds taken from a small sorted sample.  Each row's rank is its
-``row_number()`` inside its bucket plus the number of rows in all earlier
-buckets; those bucket sizes form a table with one row per bucket, which is
-what gets broadcast.
-
-Every step is a deterministic function of the data and the literal bounds,
-so a recomputed partition (for example after an executor is lost) yields the
-same ranks; nothing depends on partition ids or row arrival order.  Small
-inputs (at most ``rows_per_bucket`` rows) use a single bucket and skip the
-sample.
+single task.  Here Spark partitions the rows by ranges of the sort key and
+sorts each partition; the result is written once.  A row's rank is its place
+in its partition plus the rows of all earlier partitions, and only that table
+of partition sizes is broadcast.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from opstally.session import ensure_checkpoint_dir
 
-_KEY = "__rank_key"
-_BUCKET = "__rank_bucket"
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-           T.DecimalType)
-
-
-def _key_struct(df: DataFrame, order) -> Column:
-    """One struct whose ascending order is the requested order.
-
-    Descending columns must be numeric and are negated.  Struct ordering
-    places nulls first.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields = []
-    for i, item in enumerate(order):
-        name, direction = (item, "asc") if isinstance(item, str) else item
-        c = F.col(f"`{name}`")
-        if direction == "desc":
-            if not isinstance(types[name], NUMERIC):
-                raise ValueError(f"descending rank keys must be numeric: {name}")
-            c = -c
-        fields.append(c.alias(f"k{i}"))
-    return F.struct(*fields)
-
-
-def _bounds(keyed: DataFrame, n: int, buckets: int, per_bucket_sample: int = 64) -> list:
-    """Sorted literal bounds splitting the key order into ``buckets`` parts."""
-    fraction = min(1.0, per_bucket_sample * buckets / max(n, 1))
-    sample = (keyed.select(_KEY).sample(fraction=fraction, seed=17).orderBy(_KEY)
-              .collect())  # about per_bucket_sample * buckets rows, independent of n
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picks, last = [], None
-    for b in range(1, buckets):
-        row = sample[min(len(sample) - 1, int(b * step))][_KEY]
-        if row != last:
-            picks.append(row)
-            last = row
-    return picks
-
-
-def _literal(value, data_type) -> Column:
-    """A typed literal, struct values included (built field by field)."""
-    if isinstance(data_type, T.StructType):
-        return F.struct(*[_literal(v, f.dataType).alias(f.name)
-                          for v, f in zip(value, data_type.fields)])
-    return F.lit(value).cast(data_type)
-
-
-def _bucket_expr(key_type: T.StructType, bounds: list) -> Column:
-    """Number of bounds strictly below the row's key, as a balanced
-    comparison tree (about log2(len(bounds)) comparisons per row)."""
-    lits = [_literal(b, key_type) for b in bounds]
-    key = F.col(_KEY)
-
-    def tree(lo: int, hi: int) -> Column:
-        # the answer lies in [lo, hi]; bounds[lo:hi] are still undecided
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > lits[mid], tree(mid + 1, hi)).otherwise(tree(lo, mid))
-
-    return tree(0, len(lits))
+_ROW = "__rank_row"
+# monotonically_increasing_id holds the partition above this many bits for the row
+ROW_BITS = 33
 
 
 def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
-                rows_per_bucket: int = 2_000_000, rank_type: str = "int") -> DataFrame:
+                partitions: int | None = None, rank_type: str = "int") -> DataFrame:
     """Add ``rank_col`` = 1..N following ``order``.
 
-    ``rank_type`` must hold N: use ``long`` where rows may pass 2**31.
+    ``order`` lists column names (ascending) or ``(name, 'desc')`` pairs, nulls
+    first.  End it with the row key: then the ranks are fixed, and rows with
+    one frequent value are spread over partitions by the columns behind it.
+    ``partitions`` is left to Spark unless given.  ``rank_type`` must hold N:
+    use ``long`` where rows may pass 2**31.
 
-    ``order`` lists column names (ascending) or ``(name, 'desc')`` pairs and
-    must be a total order (end with the row key) for the ranks to be fixed.
-    The keyed input is checkpointed (written once to the shared checkpoint
-    folder) because it is read for the row count, the sample and the ranking
-    itself; this also cuts the lineage, so a lost executor recomputes nothing
-    upstream.
+    The sorted rows go to the shared checkpoint folder, since their place must
+    not change between counting and ranking, also when an executor is lost.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    rows = Observation("rank_input_rows")
-    keyed = (df.withColumn(_KEY, _key_struct(df, order))
-             .observe(rows, F.count(F.lit(1)).alias("n"))
-             .checkpoint(eager=True))
-    # The checkpoint fixes every partition's rows and their order, so the row
-    # id below is stable across recomputation.  As the last key field it makes
-    # the key unique: even a block of identical keys (a hot group with one
-    # repeated value) can be split between buckets.
-    keyed = keyed.withColumn(_KEY, F.struct(
-        F.col(_KEY).alias("k"), F.monotonically_increasing_id().alias("row_id")))
-    n = rows.get["n"]  # counted while the checkpoint was written
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    key_type = keyed.schema[_KEY].dataType
-    bounds = _bounds(keyed, n, buckets) if buckets > 1 else []
-    b = keyed.withColumn(_BUCKET, _bucket_expr(key_type, bounds))
-    sizes = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__rank_n"))
-    offsets = sizes.select(
-        _BUCKET,
-        F.coalesce(F.sum("__rank_n").over(
-            Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__rank_offset"))  # one row per bucket: bounded by the bucket count
-    w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
-    ranked = (b.join(F.broadcast(offsets), _BUCKET)
-              .withColumn(rank_col, (F.col("__rank_offset") + F.row_number().over(w)).cast(rank_type))
-              .drop(_KEY, _BUCKET, "__rank_offset"))
-    return ranked
+    keys = []
+    for item in order:
+        name, direction = (item, "asc") if isinstance(item, str) else item
+        column = F.col(f"`{name}`")
+        keys.append(column.desc_nulls_first() if direction == "desc" else column.asc_nulls_first())
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    placed = (ranged.sortWithinPartitions(*keys).withColumn(_ROW, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    part = F.shiftright(_ROW, ROW_BITS)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    place = F.col(_ROW).bitwiseAND(F.lit(2 ** ROW_BITS - 1)) + 1
+    return (placed.join(F.broadcast(offsets), part == F.col("__part"))
+            .withColumn(rank_col, (F.col("__before") + place).cast(rank_type))
+            .drop(_ROW, "__part", "__before"))

@@ -19,7 +19,7 @@ def test_global_rank_splits_a_hot_score_across_buckets(spark):
     # a third of the rows share one score; the rest are spread out
     rows = [(f"s{i:05d}", 0.0 if i % 3 == 0 else round(rng.random() * 100, 3)) for i in range(3000)]
     df = spark.createDataFrame(rows, "sku string, score double")
-    ranked = global_rank(df, [("score", "desc"), "sku"], rows_per_bucket=200).collect()
+    ranked = global_rank(df, [("score", "desc"), "sku"], partitions=15).collect()
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     got = sorted(ranked, key=lambda r: r["priority_rank"])
     assert [r["priority_rank"] for r in got] == list(range(1, 3001))
@@ -67,6 +67,21 @@ def test_grouped_quantiles_match_linear_interpolation(spark):
             assert got[g][name] == pytest.approx(lin(vals, p))
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 11, 500, 60_000])
+def test_exact_quantiles_of_many_and_few_rows(spark, n):
+    rng = random.Random(n)
+    # a third of the values is the same, as in a column with many zeros
+    values = [0.0 if rng.random() < 0.34 else rng.gauss(0, 1e6) for _ in range(n)]
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
+    got = grouped_exact_quantiles(df, [], "x", probs).first()
+    values.sort()
+    for i, p in enumerate(probs):
+        place = (n - 1) * p
+        low, high = values[math.floor(place)], values[math.ceil(place)]
+        assert got[f"q{i}"] == pytest.approx(low + (high - low) * (place - math.floor(place)))
+
+
 def test_approx_percentile_stays_within_rank_bound(spark):
     vals = [float(v) for v in range(10000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
@@ -97,7 +112,7 @@ def test_global_rank_splits_identical_keys_between_buckets(spark):
     # one value repeated by a third of the rows, as a hot group would be
     rows = [("g", 1.0) if i % 3 == 0 else ("g", float(i)) for i in range(1500)]
     df = spark.createDataFrame(rows, "g string, y double").repartition(4)
-    ranked = global_rank(df, ["g", "y"], rank_col="r", rows_per_bucket=100)
+    ranked = global_rank(df, ["g", "y"], rank_col="r", partitions=15)
     got = ranked.orderBy("r").collect()
     assert [r["r"] for r in got] == list(range(1, 1501))
     assert [r["y"] for r in got] == sorted(y for _, y in rows)
