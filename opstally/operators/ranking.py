@@ -9,7 +9,7 @@ of partition sizes is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.session import ensure_checkpoint_dir
@@ -19,6 +19,22 @@ _ROW = "__rank_row"
 ROW_BITS = 33
 
 
+def _sort_keys(order) -> list[Column]:
+    """Sort columns of names (ascending) and (name, 'desc') pairs, nulls first."""
+    keys = []
+    for item in order:
+        name, direction = (item, "asc") if isinstance(item, str) else item
+        column = F.col(f"`{name}`")
+        keys.append(column.desc_nulls_first() if direction == "desc" else column.asc_nulls_first())
+    return keys
+
+
+def first_ranked(df: DataFrame, order, k: int, rank_col: str = "priority_rank") -> DataFrame:
+    """The rows that ``global_rank`` numbers 1 to ``k``, without ranking the others."""
+    keys = _sort_keys(order)
+    return df.orderBy(*keys).limit(k).withColumn(rank_col, F.row_number().over(Window.orderBy(*keys)))
+
+
 def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
                 partitions: int | None = None, rank_type: str = "int") -> DataFrame:
     """Add ``rank_col`` = 1..N following ``order``.
@@ -33,11 +49,7 @@ def global_rank(df: DataFrame, order, rank_col: str = "priority_rank",
     not change between counting and ranking, also when an executor is lost.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    keys = []
-    for item in order:
-        name, direction = (item, "asc") if isinstance(item, str) else item
-        column = F.col(f"`{name}`")
-        keys.append(column.desc_nulls_first() if direction == "desc" else column.asc_nulls_first())
+    keys = _sort_keys(order)
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     placed = (ranged.sortWithinPartitions(*keys).withColumn(_ROW, F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -1,10 +1,11 @@
 """Bulk edits on Parquet tables kept as versions.
 
 Parquet folders cannot be updated in place, and a job must never overwrite
-the path it is reading.  A ``VersionedTable`` keeps each state of a table in
-its own folder and a small pointer file naming the current one; an edit
-writes a complete new version, and readers switch only once that write has
-committed, so a failed edit leaves the table as it was.
+the path it is reading.  A ``VersionedTable`` keeps small pointer files, one
+per version, naming the folders that make up the table.  An append adds a
+folder with the new rows alone; other edits write a complete new version.
+Readers switch only once a write has committed, so a failed edit leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 class VersionedTable:
-    """A table stored as successive version folders under ``root``."""
+    """A table whose versions are lists of folders, kept under ``root``."""
 
     POINTER_PREFIX = "_version-"
 
@@ -33,7 +34,7 @@ class VersionedTable:
     def create(cls, spark: SparkSession, root: str, initial_path: str) -> "VersionedTable":
         """Start a versioned table whose first version is an existing folder."""
         t = cls(spark, root)
-        t._write_pointer({"version": 0, "path": initial_path})
+        t._write_pointer({"version": 0, "paths": [initial_path]})
         return t
 
     def _write_pointer(self, content: dict) -> None:
@@ -66,20 +67,19 @@ class VersionedTable:
     def version(self) -> int:
         return int(self._pointer()["version"])
 
-    @property
-    def current_path(self) -> str:
-        return self._pointer()["path"]
-
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path)
+        return self.spark.read.parquet(*self._pointer()["paths"])
 
-    def commit(self, df: DataFrame) -> DataFrame:
+    def commit(self, df: DataFrame, append: bool = False) -> DataFrame:
         """Write ``df`` as the next version, then switch readers to it.
 
-        Each attempt writes into its own new folder; if the write fails, that
-        folder (made by this call) is removed and the current version stays.
+        With ``append`` the rows join those of the current version, whose files
+        stay as they are.  Each attempt writes into its own new folder; if the
+        write fails, that folder (made by this call) is removed and the current
+        version stays.
         """
-        nxt = self.version + 1
+        current = self._pointer()
+        nxt = int(current["version"]) + 1
         path = f"{self.root}/v{nxt:06d}-{uuid.uuid4().hex[:8]}"
         try:
             df.write.mode("errorifexists").parquet(path)
@@ -88,7 +88,7 @@ class VersionedTable:
             if self._fs.exists(target):
                 self._fs.delete(target, True)
             raise
-        self._write_pointer({"version": nxt, "path": path})
+        self._write_pointer({"version": nxt, "paths": [*(current["paths"] if append else []), path]})
         return self.read()
 
 
@@ -109,10 +109,8 @@ def cast_text_rows(text_rows: DataFrame, target_schema) -> DataFrame:
 
 
 def append_rows(table: VersionedTable, text_rows: DataFrame) -> DataFrame:
-    """Append text rows, all or nothing, as a new version of the table."""
-    current = table.read()
-    added = cast_text_rows(text_rows, current.schema)
-    return table.commit(current.unionByName(added))
+    """Append text rows, all or nothing; only the new rows are written."""
+    return table.commit(cast_text_rows(text_rows, table.read().schema), append=True)
 
 
 def delete_keys(table: VersionedTable, key: str, keys: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ def explorer_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def explorer_text_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entries per sport and season."""
-    return explore.explorer_text_histogram(_typed_athletes(spark, base_dir), "Sport", "Season")
+    """Entries per sport and medal, those without a medal included."""
+    return explore.explorer_text_histogram(_typed_athletes(spark, base_dir), "Sport", "Medal")
 
 
 def explorer_top_values_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -131,7 +131,9 @@ def inventory_kpi_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_evidence_top15_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inv.count_evidence(_run(spark, base_dir).count_queue, 15)
+    run = _run(spark, base_dir)
+    return inv.count_evidence(inv.cycle_count_queue(
+        run.pairs, run.master, run.count_history, run.volume, run.policy, first=15))
 
 
 def kpi_cards_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from opstally.functions.exprs import is_blank_text, is_exactly_yes
 from opstally.plans.inventory import (
-    MOVEMENT_TYPES, TIERS, InventoryRun, master_rows, snapshot_period)
+    MOVEMENT_TYPES, TIERS, InventoryRun, master_rows)
 from opstally.sources.tables import INVENTORY_KEYS
 
 CHECK_COLUMNS = ["check_name", "status", "records_affected", "details"]
@@ -82,30 +82,35 @@ def source_required_and_unique(run: InventoryRun) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_rows(children: list[DataFrame], parent_keys: DataFrame, key: str) -> DataFrame:
-    """One row: child rows whose key is null or missing from the parent."""
-    folded = reduce(DataFrame.unionByName, [
-        c.groupBy(key).agg(F.count(F.lit(1)).alias("n")) for c in children])
-    orphans = folded.join(parent_keys.select(key).distinct(), key, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphans"))
-
-
 def source_reference_checks(run: InventoryRun, period_days: int = 180) -> DataFrame:
-    master = master_rows(run.master)
-    orphans = orphan_rows([run.snapshots, run.movements, run.counts, run.orders],
-                          master, "sku")
-    period = snapshot_period(run.snapshots)
-    negative = run.snapshots.agg(F.count_if(
-        F.coalesce((F.col("system_qty") < 0) | (F.col("physical_qty") < 0), F.lit(False)))
-        .alias("negative"))
-    cost_pairs = run.snapshots.groupBy("sku", "unit_cost").agg(F.count(F.lit(1)).alias("n"))
-    cost = (cost_pairs.join(master.select("sku", F.col("unit_cost").alias("mc")), "sku")
-            .agg(F.coalesce(F.sum(F.when(F.col("unit_cost") != F.col("mc"), F.col("n"))),
-                            F.lit(0)).cast("long").alias("cost_diff")))
-    types = (run.movements.where(F.col("transaction_type").isin(MOVEMENT_TYPES))
-             .select("transaction_type").distinct()
-             .agg(F.count(F.lit(1)).alias("types_seen")))
-    one = orphans.crossJoin(period).crossJoin(negative).crossJoin(cost).crossJoin(types)
+    """Checks of the facts against the master, the period and the movement types.
+
+    Each fact is read once: folded by SKU and the column that a rule needs, it
+    meets the master, and all of its rules are sums over that small table.
+    """
+    master = master_rows(run.master).select("sku", F.col("unit_cost").alias("master_cost"),
+                                            F.lit(True).alias("known"))
+    rows, orphan = F.col("n"), F.sum(F.when(F.col("known").isNull(), F.col("n")))
+    below_zero = (F.col("system_qty") < 0) | (F.col("physical_qty") < 0)
+    snapshots = (run.snapshots.groupBy("sku", "unit_cost").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(below_zero).alias("negative"),
+        F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"))
+        .join(master, "sku", "left").agg(
+            orphan.alias("snapshot_orphans"), F.sum("negative").alias("negative"),
+            F.sum(F.when(F.col("unit_cost") != F.col("master_cost"), rows)).alias("cost_diff"),
+            (F.datediff(F.max("last_day"), F.min("first_day")) + 1).alias("period_days")))
+    movements = (run.movements.groupBy("sku", "transaction_type").agg(F.count(F.lit(1)).alias("n"))
+                 .join(master, "sku", "left").agg(
+                     orphan.alias("movement_orphans"),
+                     F.count_distinct(F.when(F.col("transaction_type").isin(MOVEMENT_TYPES),
+                                             F.col("transaction_type"))).alias("types_seen")))
+    others = (reduce(DataFrame.unionByName, [t.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+                                             for t in (run.counts, run.orders)])
+              .join(master, "sku", "left").agg(orphan.alias("other_orphans")))
+    orphans = reduce(lambda a, b: a + b, [F.coalesce(f"{part}_orphans", F.lit(0))
+                                          for part in ("snapshot", "movement", "other")])
+    one = (snapshots.crossJoin(movements).crossJoin(others).withColumn("orphans", orphans.cast("long"))
+           .fillna(0, ["negative", "cost_diff"]))
     return check_rows(one, [
         ("sku_reference_integrity", F.col("orphans"),
          _txt(F.col("orphans").cast("string"), " fact rows with a SKU missing from the master")),

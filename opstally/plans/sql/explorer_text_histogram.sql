@@ -1,2 +1,2 @@
-SELECT Season AS split_value, Sport AS category, count(*) AS entries
+SELECT Medal AS split_value, Sport AS category, count(*) AS entries
 FROM athlete_entries WHERE Sport IS NOT NULL GROUP BY ALL
