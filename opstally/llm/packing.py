@@ -3,8 +3,10 @@
 Documents longer than a sequence are cut into full sequences and a rest.  The
 rests are dealt at random to groups, and each group packs its share from long
 to short: each piece goes to the open sequence with the tightest fit among
-those without a conflict, or opens a new one.  Every sequence has bitmaps of the
-sources and duplicate clusters in it.
+those without a conflict, or opens a new one.  Open sequences are kept in order
+of their free space and have bitmaps of the sources and duplicate clusters in
+them, so the search starts at the first that is large enough and goes on until
+one is compatible.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from opstally.llm.storage import stored
 
 GROUP_PIECES = 20_000
+SEARCH_WIDTH = 64
 PIECE = "struct<doc_id:long,start:long,length:long>"
 
 
@@ -41,27 +44,36 @@ def pack(lengths: list[int], sources: list, clusters: list, capacity: int) -> li
         bits, rows = _bits(labels)
         kinds.append((bits, np.zeros((rows, len(lengths)), np.uint64)))
     packed: list[list[int]] = []
-    free = np.zeros(len(lengths), np.int64)
+    n = len(lengths) + 1
+    # open sequences ordered by free space, then age: free * n + number
+    ordered = np.zeros(n, np.int64)
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        wanted = [(maps[bits[i][0]], bits[i][1]) for bits, maps in kinds if bits[i]]
         opened = len(packed)
-        left = free[:opened] - lengths[i]
-        barred = left < 0
-        for bits, maps in kinds:
-            if bits[i]:
-                row, bit = bits[i]
-                barred |= (maps[row, :opened] & bit) != 0
-        left[barred] = capacity
-        chosen = int(left.argmin()) if opened else 0
-        if not opened or left[chosen] == capacity:
-            chosen = opened
+        at, chosen, width = int(np.searchsorted(ordered[:opened], lengths[i] * n)), None, SEARCH_WIDTH
+        while at < opened and chosen is None:  # on to the next larger ones until one has no conflict
+            numbers = ordered[at:min(at + width, opened)] % n
+            compatible = np.ones(len(numbers), bool)
+            for held, bit in wanted:
+                compatible &= (held[numbers] & bit) == 0
+            first = int(compatible.argmax())
+            if compatible[first]:
+                chosen = int(numbers[first])
+                at += first
+            else:
+                at, width = at + width, width * 4
+        if chosen is None:
+            chosen, at, free = opened, opened, capacity
             packed.append([])
-            free[chosen] = capacity
+        else:
+            free = int(ordered[at]) // n
         packed[chosen].append(i)
-        free[chosen] -= lengths[i]
-        for bits, maps in kinds:
-            if bits[i]:
-                row, bit = bits[i]
-                maps[row, chosen] |= bit
+        moved = (free - lengths[i]) * n + chosen
+        to = int(np.searchsorted(ordered[:at], moved))
+        ordered[to + 1:at + 1] = ordered[to:at].copy()
+        ordered[to] = moved
+        for held, bit in wanted:
+            held[chosen] |= bit
     return packed
 
 
@@ -89,15 +101,16 @@ def pack_documents(docs: DataFrame, length: Column, source: Column, cluster: Col
     or no length have nothing to pack.  Null sources and clusters conflict with
     nothing.  A frequent source or cluster takes a sequence for each of its
     documents, even if these stay partly empty; pass a null ``source`` where
-    full sequences matter more.
+    full sequences matter more.  Rows that repeat a doc_id, or lack one, are
+    documents of their own, and every sequence_id is unique.
     """
-    sized = stored(docs.select(F.col("doc_id").cast("long"), length.cast("long").alias("n"),
+    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"),
+                               F.col("doc_id").cast("long"), length.cast("long").alias("n"),
                                source.cast("string").alias("source"), cluster.cast("string").alias("cluster"))
                    .where("n > 0"), "document-sizes")
     full = (sized.where(f"n >= {capacity}")
-            .select("doc_id", F.posexplode(F.expr(f"sequence(0L, n div {capacity} - 1)")).alias("number", "k"))
-            .select(F.format_string("%s+%d", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), "number")
-                    .alias("sequence_id"),
+            .select("row", "doc_id", F.explode(F.expr(f"sequence(0L, n div {capacity} - 1)")).alias("k"))
+            .select(F.format_string("%d+%d", "row", "k").alias("sequence_id"),
                     F.array(F.struct("doc_id", (F.col("k") * capacity).alias("start"),
                                      F.lit(capacity).cast("long").alias("length"))).cast(f"array<{PIECE}>")
                     .alias("pieces")))

@@ -184,6 +184,35 @@ def test_packing_keeps_every_token_and_conflicts_apart(spark):
     assert len(tokens) == sum(r[1] or 0 for r in rows)
 
 
+def test_packing_is_a_plain_best_fit_among_sequences_without_conflict():
+    rng = random.Random(8)
+    lengths = [rng.choice([3, 9, 20, 33, 50, 77, 100]) for _ in range(700)]
+    sources = [rng.choice(["hot"] * 3 + [None] * 5 + [f"s{i}" for i in range(20)]) for _ in lengths]
+    clusters = [rng.choice([None, *range(200)]) for _ in lengths]
+    plain: list[list[int]] = []
+    for i in sorted(range(700), key=lambda i: -lengths[i]):
+        best = None
+        for n, sequence in enumerate(plain):
+            free = 100 - sum(lengths[j] for j in sequence) - lengths[i]
+            meets = any(labels[i] is not None and labels[i] == labels[j]
+                        for j in sequence for labels in (sources, clusters))
+            if free >= 0 and not meets and (best is None or free < best[0]):
+                best = free, n
+        if best is None:
+            plain.append([i])
+        else:
+            plain[best[1]].append(i)
+    assert pack(lengths, sources, clusters, capacity=100) == plain
+
+
+def test_packed_sequences_have_ids_of_their_own(spark):
+    rows = [(1, 250)] * 3 + [(None, 250)] * 3 + [(2, 7)] * 3
+    df = spark.createDataFrame(rows, "doc_id long, size long").repartition(4)
+    packed = pack_documents(df, F.col("size"), F.lit(None), F.lit(None), capacity=100).collect()
+    assert len({row.sequence_id for row in packed}) == len(packed)
+    assert sum(row.used for row in packed) == sum(n for _, n in rows)
+
+
 def test_packing_opens_a_sequence_for_each_piece_of_a_frequent_label():
     lengths, same, other = [10] * 60 + [90] * 5, ["x"] * 60 + [None] * 5, [f"y{i}" for i in range(65)]
     for labels in ((same, other), (other, same)):
