@@ -147,7 +147,7 @@ def write_archives(pages: DataFrame, folder: str, identical_from: int = 1000,
             .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
     # stored first, so that its real size decides how the pages are joined with it
     revisits = stored(light.join(kept, "payload_digest").where("page_id < refers_to")
-                      .select("page_id", "refers_to").distinct(), "revisits")
+                      .select("page_id", "payload_digest", "refers_to").distinct(), "revisits")
 
     rows, size = light.agg(F.count("*"), F.sum("payload_bytes")).first()
     shards = min(MAX_SHARDS, (size or 0) // shard_bytes + 1)
@@ -155,14 +155,16 @@ def write_archives(pages: DataFrame, folder: str, identical_from: int = 1000,
     sample = np.sort([r[0] for r in light.where(f"page_id IS NOT NULL AND pmod(xxhash64(page_id), {every}) = 0")
                       .select("page_id").collect()]).astype(np.int64)
     bounds = sample[np.arange(1, shards) * len(sample) // shards] if len(sample) else sample
-    placed = (pages.join(revisits, "page_id", "left")
+    placed = (pages.join(revisits, ["page_id", "payload_digest"], "left")
               .withColumn("shard", _shard_of(bounds)("page_id"))
               .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))))
 
     files, path = fs.FileSystem.from_uri(folder)
     files.create_dir(path, recursive=True)
     manifest = f"{folder.rstrip('/')}/manifest"
-    (placed.repartition(int(shards), "shard").sortWithinPartitions("shard", "page_id", "url", "payload_digest")
+    # the shard number is the partition, so each task writes one range of pages
+    (placed.repartitionById(int(shards), F.col("shard"))
+     .sortWithinPartitions("page_id", "url", "payload_digest")
      .mapInArrow(_write(folder, date, file_bytes), MANIFEST).write.json(manifest))
     return manifest
 
