@@ -56,11 +56,14 @@ def format_conversations(conversations: DataFrame, budget: int = 2048, history:
     turns = (turns.withColumn("n", F.row_number().over(whole.orderBy("turn", "role", "text")))
              .withColumn("system", (F.col("n") == 1) & (F.col("role") == "system")))
     kept = F.when(F.col("system"), F.col("tokens")).otherwise(0)
-    # a window takes the turns that start within half the room: two halves fit
-    turns = (turns.withColumn("half", F.greatest(F.floor((budget - history - F.max(kept).over(whole)) / 2), F.lit(1)))
+    # turns of over half the room stand alone; a window takes the others that start
+    # early enough for the longest of them to fit still
+    small = F.when(F.col("load") <= F.col("room") / 2, F.col("load"))
+    turns = (turns.withColumn("room", F.greatest(budget - history - F.max(kept).over(whole), F.lit(2)))
              .withColumn("load", F.col("tokens") - kept)
-             .withColumn("step", F.floor(F.coalesce(F.sum("load").over(before), F.lit(0)) / F.col("half")))
-             .withColumn("large", F.col("load") > F.col("half")))
+             .withColumn("reach", F.col("room") - F.coalesce(F.max(small).over(whole), F.lit(0)))
+             .withColumn("step", F.floor(F.coalesce(F.sum("load").over(before), F.lit(0)) / F.col("reach")))
+             .withColumn("large", F.col("load") > F.col("room") / 2))
     cut = ((F.col("step") != F.lag("step").over(ordered)) | F.col("large") | F.lag("large").over(ordered))
     after_system = F.coalesce(F.lag("system").over(ordered), F.lit(False))
     turns = (turns.withColumn("cut", F.coalesce(cut, F.lit(False)) & ~after_system)

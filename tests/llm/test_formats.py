@@ -68,6 +68,24 @@ def test_conversations_read_back_from_small_windows(spark):
         assert got[conv].loss_text == "".join(r[3] for r in turns if r[2] == "assistant")
 
 
+def test_long_conversations_fill_their_windows(spark):
+    # made-up turns of 9 to 79 tokens
+    rows = [(1, i, ("user", "assistant")[i % 2], "word " * (4 + 7 * i % 57)) for i in range(400)]
+    windows = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    tokens = [r.tokens for r in windows.orderBy("window").collect()]
+    assert max(tokens) <= 2048 and len(tokens) > 5
+    assert sum(tokens[:-1]) / len(tokens[:-1]) >= 0.8 * 2048
+
+
+def test_a_repeated_page_id_keeps_both_payloads(spark, tmp_path):
+    one, two = "<p>one</p>" * 200, "<p>two</p>" * 200
+    pages = spark.createDataFrame([(1, "a", one), (1, "b", two), (2, "c", one)], "page_id long, url string, html string")
+    write_archives(pages, str(tmp_path / "pages"))
+    got = {(r.url, r.record_type, r.payload and bytes(r.payload).decode()) for r in
+           read_archives(spark, str(tmp_path / "pages")).collect()}
+    assert got == {("a", "revisit", None), ("b", "response", two), ("c", "response", one)}
+
+
 def test_archives_read_back_and_refer_to_the_last_copy(spark, tmp_path):
     big = "<p>é</p>" * 200
     rows = [(i, f"http://a.example/{i} x\r\n", big if i % 3 == 0 else "small") for i in range(30)]
