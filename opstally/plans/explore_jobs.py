@@ -102,6 +102,10 @@ def chest_pain_facet_values_job(spark: SparkSession, base_dir: str) -> DataFrame
     return explore.facet_values(Tables(spark, base_dir).heart_patients, "cp", {"sex": 1})
 
 
+def chest_pain_facet_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return heart.chest_pain_facet(Tables(spark, base_dir).heart_patients)
+
+
 def labelled_car_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cars.labelled_car_rows(Tables(spark, base_dir).car_models)
 

@@ -324,3 +324,15 @@ def cash_collection_curve(sales: DataFrame, receipts: DataFrame) -> DataFrame:
         "order_month", "months_after_order", "booked_revenue", "cash_received", "cumulative_cash_received",
         F.try_divide(F.lit(100.0) * F.col("cumulative_cash_received").cast("double"),
                      F.col("booked_revenue").cast("double")).alias("collected_pct"))
+
+
+def monthly_expenses_by_category(expenses: DataFrame) -> DataFrame:
+    """Expenses per month and category with the category's share of the month.
+
+    Credits lower an amount; categories are told apart as stored.
+    """
+    amounts = (expenses.where("expense_date IS NOT NULL")
+               .groupBy(_month("expense_date").alias("month"), "expense_category").agg(_sum0("amount").alias("amount")))
+    total = F.sum("amount").over(Window.partitionBy("month"))  # one row per category in each window
+    return amounts.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("amount").cast("double"),
+                                                        total.cast("double")))

@@ -146,3 +146,7 @@ def receivables_by_payment_terms_job(spark: SparkSession, base_dir: str) -> Data
 def cash_collection_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return fin.cash_collection_curve(t.sales_orders, t.cash_receipts)
+
+
+def monthly_expenses_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fin.monthly_expenses_by_category(Tables(spark, base_dir).operating_expenses)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opstally.operators.shaping import filter_predicate
+from opstally.plans.explore import facet_values
 
 # Readable labels of the coded patient columns (code -> label); ``ca`` has none.
 CODE_LABELS = {
@@ -91,3 +92,9 @@ def cohort_means_by_chest_pain(df: DataFrame, sexes=None, cp_values=None) -> Dat
     return rows.groupBy("cp_label").agg(
         F.avg("chol").alias("avg_chol"), F.avg("trestbps").alias("avg_trestbps"),
         F.avg("thalach").alias("avg_thalach"), F.count("cp").alias("patient_count"))
+
+
+def chest_pain_facet(patients: DataFrame, sexes: tuple[int, ...] = (0,)) -> DataFrame:
+    """Numbered chest-pain codes among patients of the given sex codes; none means all patients."""
+    codes = facet_values(patients, "cp", {"sex": list(sexes)})
+    return codes.select(F.col("value").cast("int").alias("cp"), "position")

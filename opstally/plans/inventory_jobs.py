@@ -240,3 +240,13 @@ def replenishment_tier_changes_job(spark: SparkSession, base_dir: str, days_back
 
 def sku_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sku_demand_forecast(Tables(spark, base_dir).sku_orders)
+
+
+def inventory_turnover_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flow.inventory_turnover(t.inventory_snapshot, t.product_master, t.sku_orders)
+
+
+def replenishment_queue_by_supplier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _run(spark, base_dir)
+    return inv.replenishment_by_supplier(run.position, run.replenishment_tiers)

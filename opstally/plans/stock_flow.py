@@ -102,3 +102,29 @@ def adjustment_value_drivers(transactions: DataFrame, master: DataFrame) -> Data
         names[F.col("set")].alias("dimension"), F.coalesce(*DRIVER_DIMENSIONS).alias("dimension_value"),
         "adjustment_count", F.col("value").cast("double").alias("adjustment_value"),
         pct("value", "total").alias("share_pct"))
+
+
+def inventory_turnover(snapshots: DataFrame, master: DataFrame, orders: DataFrame) -> DataFrame:
+    """How often each SKU's stock was shipped during the snapshot period.
+
+    Goods shipped at cost are compared with the average stock at cost; neither
+    is rounded or annualised.  A snapshot or order that was sent twice counts
+    once.  The turnover is null for a SKU without stock.
+    """
+    period = snapshots.agg(F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"))
+    stock = (valid_snapshots(snapshots).groupBy("sku", "location", "snapshot_date")
+             .agg(F.max(F.struct("system_qty", "physical_qty")).alias("row"))
+             .groupBy("sku").agg(F.sum("row.physical_qty").alias("stock_days")))
+    inside = F.col("order_date").between(F.col("first_day"), F.col("last_day"))
+    shipped = (orders.dropDuplicates(["order_id"]).crossJoin(F.broadcast(period)).groupBy("sku").agg(
+        F.sum(F.when(inside, F.col("shipped_qty"))).alias("shipped"), F.max("order_date").alias("last_order_date")))
+    cost = F.col("unit_cost").cast("double")
+    days = F.datediff("last_day", "first_day") + 1
+    valued = (stock.join(master_rows(master).select("sku", "unit_cost"), "sku").join(shipped, "sku", "left")
+              .crossJoin(F.broadcast(period)).select(
+                  "sku", (cost * F.col("stock_days") / days).alias("average_inventory_value"),
+                  (cost * F.coalesce("shipped", F.lit(0))).alias("cost_of_goods_shipped"), "last_order_date"))
+    turnover = F.when(F.col("average_inventory_value") > 0,
+                      F.col("cost_of_goods_shipped") / F.col("average_inventory_value"))
+    return valued.select("sku", "average_inventory_value", "cost_of_goods_shipped",
+                         turnover.alias("inventory_turnover"), "last_order_date")

@@ -97,3 +97,14 @@ def test_forecast_error_stays_near_that_of_the_mean(spark, sf001, scale):
     changed = orders.withColumn("ordered_qty", F.when(held_out, 7777).otherwise(F.col("ordered_qty")))
     assert (sorted(tuple(r) for r in sku_demand_forecast(changed).select("sku", "backtest_units").collect())
             == sorted(tuple(r) for r in forecast.select("sku", "backtest_units").collect()))
+
+
+def test_turnover_counts_each_snapshot_and_order_once(spark):
+    snapshots = spark.createDataFrame(
+        [snap_row(0, "A", "L1", 10, 10), snap_row(0, "A", "L1", 10, 10), snap_row(3, "A", "L2", 30, 30),
+         snap_row(1, "B", "L1", 0, 0)], INVENTORY_SNAPSHOT)
+    master = spark.createDataFrame([master_row("A", "2.00"), master_row("B")], PRODUCT_MASTER)
+    orders = spark.createDataFrame([order_row("o1", "A", 5, d=0), order_row("o1", "A", 5, d=0),
+                                    order_row("o2", "A", 7, d=9)], SKU_ORDERS)
+    got = {r.sku: tuple(r)[1:] for r in flow.inventory_turnover(snapshots, master, orders).collect()}
+    assert got == {"A": (20.0, 10.0, 0.5, day(9)), "B": (0.0, 0.0, None, None)}
