@@ -226,7 +226,7 @@ BAR_CHARTS = ("bar", "bar_sum", "bar_avg", "box")
 def split_guard(df: DataFrame, split: str | None, chart: str) -> DataFrame:
     """One row: distinct split values and whether the split is kept.
 
-    The distinct values are found on all rows; at most 41 of them are gathered.
+    Distinct values are counted over all rows; null is not one of them.
     """
     spark = df.sparkSession
     if split is None or split not in df.columns:
