@@ -106,6 +106,14 @@ def test_untouched_layout_and_repeated_rows(spark):
         map(str, ((i, t, 0) for i, t in rows)))
 
 
+def test_different_texts_of_one_id_are_documents_of_their_own(spark):
+    shared, other = (" ".join(f"{c}{i}" for i in range(25)) for c in "ab")
+    rows = [(1, shared + " x"), (1, other), (1, "y " + shared), (2, other + " " + other)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.n_removed for r in got if r.doc_id == 1) == [0, 0, 25]
+    assert [(r.n_words, r.n_removed) for r in got if r.doc_id == 2] == [(50, 50)]
+
+
 def test_winnowing_selects_the_rightmost_least_hash():
     found = Fingerprints(["abcabcabcabc", "", "ab"], gram=3, window=4)
     assert found.bounds.tolist()[-1] - found.bounds.tolist()[-2] == 1  # shorter than a gram
