@@ -15,6 +15,8 @@ from opstally.plans import inventory as inv
 from opstally.plans import quality as q
 from opstally.plans import sql_rules as sr
 from opstally.plans import stock_flow as flow
+from opstally.plans import stock_service as service
+from opstally.plans.count_schedule import cycle_count_schedule
 from opstally.plans.demand import sku_demand_forecast
 from opstally.plans.inventory import InventoryRun
 from opstally.plans.tier_changes import replenishment_tier_changes
@@ -250,3 +252,25 @@ def inventory_turnover_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def replenishment_queue_by_supplier_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, base_dir)
     return inv.replenishment_by_supplier(run.position, run.replenishment_tiers)
+
+
+def missed_shipments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return service.missed_shipments(t.sku_orders, t.inventory_snapshot)
+
+
+def stock_shortage_episodes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return service.stock_shortage_episodes(t.inventory_snapshot, t.product_master, t.sku_orders)
+
+
+def reorder_point_review_job(spark: SparkSession, base_dir: str, service_pct: float = 95) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return service.reorder_point_review(t.product_master, t.sku_orders, service_pct)
+
+
+def cycle_count_schedule_job(spark: SparkSession, base_dir: str, start_date: str | None = None) -> DataFrame:
+    """The schedule starts on ``start_date``, by default the day after the last snapshot."""
+    day = F.lit(start_date).cast("date") if start_date else F.date_add(F.max("snapshot_date"), 1)
+    start = Tables(spark, base_dir).inventory_snapshot.agg(day.alias("start_date"))
+    return cycle_count_schedule(_run(spark, base_dir).count_queue, start)
