@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opstally.plans import cars, explore, heart
+from opstally.plans.correlations import measure_correlations
 from opstally.plans.modelling import required_columns_guard
 from opstally.sources.tables import Tables
 
@@ -141,3 +142,10 @@ def cohort_means_by_chest_pain_job(spark: SparkSession, base_dir: str) -> DataFr
 def required_columns_guard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return required_columns_guard(Tables(spark, base_dir).car_models,
                                   ["Manufacturer", "Model"], "Sales_in_thousands")
+
+
+def measure_correlations_job(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Correlations between ``columns`` of the car models, by default all that hold measures."""
+    models = Tables(spark, base_dir).car_models
+    descriptive = {"Manufacturer", "Model", "Vehicle_type", "Latest_Launch"}
+    return measure_correlations(models, columns or [c for c in models.columns if c not in descriptive])

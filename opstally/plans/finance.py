@@ -336,3 +336,38 @@ def monthly_expenses_by_category(expenses: DataFrame) -> DataFrame:
     total = F.sum("amount").over(Window.partitionBy("month"))  # one row per category in each window
     return amounts.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("amount").cast("double"),
                                                         total.cast("double")))
+
+
+# name, days by which receipts arrive later, percent by which expenses grow
+CASH_SCENARIOS = [("baseline", 0, 0), ("slow_collections", 30, 0), ("higher_expenses", 0, 10), ("both", 30, 10)]
+
+
+def cash_flow_scenarios(receipts: DataFrame, expenses: DataFrame, scenarios=None) -> DataFrame:
+    """Monthly cash flow under each scenario, with the month in which cash runs lowest.
+
+    ``scenarios`` lists (name, delay_days, expense_growth_pct).  Receipts are
+    summed per day and expenses per month before a scenario moves or raises
+    them, so the facts are read once for all scenarios.
+    """
+    listed = F.array(*[F.struct(F.lit(name).alias("scenario"), F.lit(int(delay)).alias("delay_days"),
+                                F.lit(str(growth)).cast("decimal(9,4)").alias("growth_pct"))
+                       for name, delay, growth in scenarios or CASH_SCENARIOS])
+    daily = (receipts.where("receipt_date IS NOT NULL").groupBy("receipt_date")
+             .agg(_sum0("cash_received").alias("amount")).select("*", F.inline(listed)))
+    cash = daily.groupBy("scenario", F.trunc(F.date_add("receipt_date", F.col("delay_days")), "MM").alias("month")).agg(
+        _sum0("amount").alias("cash_received"))
+    raised = F.round(F.col("operating_expenses") * (1 + F.col("growth_pct") / 100), 2)
+    spent = (_monthly_expenses(expenses).select("*", F.inline(listed))
+             .select("scenario", "month", raised.cast(MONEY).alias("operating_expenses")))
+    flows = cash.unionByName(spent, allowMissingColumns=True)
+    months = flows.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).where("lo IS NOT NULL").select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = (months.select("month", F.inline(listed)).select("scenario", "month")
+              .unionByName(flows, allowMissingColumns=True).groupBy("scenario", "month")
+              .agg(_sum0("cash_received").alias("cash_received"), _sum0("operating_expenses").alias("operating_expenses"))
+              .withColumn("operating_cash_flow", _money(F.col("cash_received") - F.col("operating_expenses"))))
+    every = Window.partitionBy("scenario")
+    total = filled.withColumn("cumulative_operating_cash_flow",
+                              _money(F.sum("operating_cash_flow").over(every.orderBy("month"))))
+    lowest = F.row_number().over(every.orderBy("cumulative_operating_cash_flow", "month"))
+    return total.withColumn("is_low_point", lowest == 1)

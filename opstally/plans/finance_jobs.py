@@ -150,3 +150,8 @@ def cash_collection_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_expenses_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return fin.monthly_expenses_by_category(Tables(spark, base_dir).operating_expenses)
+
+
+def cash_flow_scenarios_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return fin.cash_flow_scenarios(t.cash_receipts, t.operating_expenses)

@@ -19,9 +19,10 @@ from opstally.plans import stock_service as service
 from opstally.plans.count_schedule import cycle_count_schedule
 from opstally.plans.demand import sku_demand_forecast
 from opstally.plans.inventory import InventoryRun
+from opstally.plans.source_cleaning import clean_sources
 from opstally.plans.tier_changes import replenishment_tier_changes
 from opstally.session import ensure_checkpoint_dir, scratch_path
-from opstally.sources.tables import Tables
+from opstally.sources.tables import INVENTORY_KEYS, Tables
 
 
 def _run(spark, base_dir, **policy) -> InventoryRun:
@@ -274,3 +275,9 @@ def cycle_count_schedule_job(spark: SparkSession, base_dir: str, start_date: str
     day = F.lit(start_date).cast("date") if start_date else F.date_add(F.max("snapshot_date"), 1)
     start = Tables(spark, base_dir).inventory_snapshot.agg(day.alias("start_date"))
     return cycle_count_schedule(_run(spark, base_dir).count_queue, start)
+
+
+def inventory_source_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and rejected tables go to ``out_dir``, by default a new folder in the checkpoint folder."""
+    t = Tables(spark, base_dir)
+    return clean_sources({name: t.get(name) for name in INVENTORY_KEYS}, out_dir or scratch_path(spark, "clean-sources"))
