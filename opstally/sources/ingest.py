@@ -5,7 +5,9 @@ only).  Workbooks are read with the ``binaryFile`` source and parsed on the
 executors by ``mapInPandas`` into a long cell table ``(file, sheet, row, col,
 value)``; cleaning (empty rows and columns) and the pivot back to one table
 per sheet are Spark aggregations.  One workbook is one task, since the
-format cannot be split, but many workbooks parse in parallel.
+format cannot be split, but many workbooks parse in parallel.  A sheet is read
+row by row and its cells leave the task in batches, so a task holds the packed
+file and a few rows, never a whole sheet.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +85,7 @@ def ingest_csv_folder(spark: SparkSession, folder: str) -> tuple[dict[str, DataF
 # Workbooks
 # --------------------------------------------------------------------------
 
+CELLS_PER_BATCH = 50_000
 CELL_SCHEMA = "file string, sheet string, row int, col int, value string"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -100,14 +104,25 @@ def _text_of(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
 
 
+def _elements(z: zipfile.ZipFile, part: str, parent: str, name: str):
+    """Yield each ``name`` element inside ``parent``, and forget it afterwards."""
+    parent, name, holder = f"{{{_NS['m']}}}{parent}", f"{{{_NS['m']}}}{name}", None
+    with z.open(part) as file:
+        for event, el in ET.iterparse(file, ("start", "end")):
+            if event == "start" and el.tag == parent:
+                holder = el
+            elif event == "end" and el.tag == name:
+                yield el
+                holder.clear()
+
+
 def workbook_cells(stem: str, content: bytes):
     """Yield ``(stem, sheet, row, col, value)`` for every non-empty cell."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
         if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in root.findall("m:si", _NS)]
+            shared = [_text_of(si) for si in _elements(z, "xl/sharedStrings.xml", "sst", "si")]
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
             for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("pr:Relationship", _NS):
@@ -118,8 +133,7 @@ def workbook_cells(stem: str, content: bytes):
             target = rels.get(sheet.get(f"{{{_NS['r']}}}id"))
             if target not in names:
                 continue
-            root = ET.fromstring(z.read(target))
-            for r_index, row in enumerate(root.iter(f"{{{_NS['m']}}}row"), start=1):
+            for r_index, row in enumerate(_elements(z, target, "sheetData", "row"), start=1):
                 row_no = int(row.get("r", r_index))
                 for c_index, cell in enumerate(row.findall("m:c", _NS), start=1):
                     ref = cell.get("r")
@@ -142,11 +156,10 @@ def workbook_cells(stem: str, content: bytes):
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            stem = _stem(path, ".xlsx")
-            rows.extend(workbook_cells(stem, bytes(content)))
-        yield pd.DataFrame(rows, columns=["file", "sheet", "row", "col", "value"])
+        cells = chain.from_iterable(workbook_cells(_stem(path, ".xlsx"), content)
+                                    for path, content in zip(batch["path"], batch["content"]))
+        while rows := list(islice(cells, CELLS_PER_BATCH)):
+            yield pd.DataFrame(rows, columns=["file", "sheet", "row", "col", "value"])
 
 
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +179,9 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> tuple[dict[str, DataFr
     ``(table_name, row_count, column_count)``.
     """
     # Parsed once and written to the checkpoint folder: every sheet's table
-    # and the summary read the same cells.
-    cells = read_workbook_cells(spark, folder).checkpoint(eager=True)
+    # and the summary read the same cells.  Rows of one large sheet are dealt
+    # out, since one task parsed them all.
+    cells = read_workbook_cells(spark, folder).repartition("file", "sheet", "row").checkpoint(eager=True)
     header_row = cells.groupBy("file", "sheet").agg(F.min("row").alias("__h"))
     c = cells.join(header_row, ["file", "sheet"])
     headers = c.where(F.col("row") == F.col("__h")).select(

@@ -4,15 +4,20 @@ publication gate, versioned edits and ingest behave as documented."""
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import tracemalloc
+import zipfile
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from opstally.plans import quality as q
 from opstally.plans.edits import VersionedTable, append_rows, delete_keys
 from opstally.plans.inventory import InventoryRun
+from opstally.sources import ingest
 from opstally.sources.csv import ContractError, read_contract_csv, read_typed_csv, write_report
 from opstally.sources.ingest import table_name_from_stem
 from opstally.sources.tables import (
@@ -261,3 +266,37 @@ def test_maker_labels_come_from_the_caller(spark):
                                "Price_in_thousands string, Horsepower string, Fuel_efficiency string")
     assert [r.Model_Label for r in labelled_car_rows(df, abbreviations={"Tatra": "Ta"}).collect()] == ["Ta T1", "Skoda S"]
     assert [r.Model_Label for r in labelled_car_rows(df).collect()] == ["Tatra T1", "Skoda S"]
+
+
+def _workbook(sheet: str, shared: str = "") -> bytes:
+    """A workbook of one sheet, made up for the tests."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    links = "http://schemas.openxmlformats.org/{}/2006/relationships"
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{links.format("officeDocument")}"><sheets>'
+                                      '<sheet name="S" sheetId="1" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{links.format("package")}">'
+                                                 '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{shared}</sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{sheet}</sheetData></worksheet>')
+    return packed.getvalue()
+
+
+def test_large_sheets_leave_the_parser_in_batches():
+    n = ingest.CELLS_PER_BATCH
+    rows = "".join(f'<row><c t="s"><v>{i % 2}</v></c><c><v>{i}</v></c></row>' for i in range(n))
+    book = _workbook(rows, "<si><t>even</t></si><si><r><t>o</t></r><r><t>dd</t></r></si>")
+    frames = list(ingest._parse_batches([pd.DataFrame({"path": ["/x/b.xlsx"], "content": [book]})]))
+    assert [len(f) for f in frames] == [n, n]
+    assert frames[0].iloc[3].tolist() == ["b", "S", 2, 2, "1"]
+    assert frames[1].iloc[-2].tolist() == ["b", "S", n, 1, "odd"]
+
+
+def test_parser_keeps_no_rows_of_a_sheet():
+    book = _workbook("".join(f"<row><c><v>{i}</v></c></row>" for i in range(100_000)))
+    tracemalloc.start()
+    assert sum(1 for _ in ingest.workbook_cells("b", book)) == 100_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3_000_000
