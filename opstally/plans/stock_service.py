@@ -79,25 +79,27 @@ def reorder_point_review(master: DataFrame, orders: DataFrame, service_pct: floa
     most the whole history).  ``covered_pct`` of the windows needed no more
     than the reorder point; the recommended one covers ``service_pct``.
 
-    Demand is summed up day by day; a window's demand is the running total at
-    its last day less that before its first.  Both meet in one aggregate by
-    the window's last day, and equal totals are then counted, not listed.
+    The demand of a window changes only when an order day enters it or leaves
+    it, so each order day gives two changes, and windows between two changes
+    are counted together.  The work grows with the orders, not with the days.
     """
     period = orders.agg(F.min("order_date").alias("first_day"),
                         F.coalesce(F.datediff(F.max("order_date"), F.min("order_date")) + 1, F.lit(1)).alias("days"))
     skus = (master_rows(master, "lead_time_days", "reorder_point")
             .select("sku", "lead_time_days", "reorder_point", "unit_cost").crossJoin(F.broadcast(period))
             .withColumn("lead", F.least(F.greatest(F.coalesce("lead_time_days", F.lit(1)), F.lit(1)), "days")))
-    so_far = Window.partitionBy("sku").orderBy("number")
-    running = (skus.select("sku", "lead", "days", "first_day", F.explode(F.sequence(F.lit(1), "days")).alias("number"))
-               .withColumn("day", F.expr("date_add(first_day, number - 1)"))
-               .join(daily_orders(orders), ["sku", "day"], "left")
-               .withColumn("total", F.sum(F.coalesce("ordered_qty", F.lit(0))).over(so_far)))
-    ends = F.array(F.struct(F.col("number").alias("last"), F.col("total").alias("units")),
-                   F.struct((F.col("number") + F.col("lead")).alias("last"), (-F.col("total")).alias("units")))
-    windows = (running.select("sku", "lead", "days", F.inline(ends)).where("last BETWEEN lead AND days")
-               .groupBy("sku", "last").agg(F.sum("units").alias("units"))
-               .groupBy("sku", "units").agg(F.count("*").alias("windows")))
+    number = F.datediff("day", "first_day") + 1
+    units = F.coalesce("ordered_qty", F.lit(0))
+    changes = F.array(F.struct(F.greatest(number, "lead").alias("last"), units.alias("units")),
+                      F.struct((number + F.col("lead")).alias("last"), (-units).alias("units")))
+    first = skus.select("sku", "days", F.col("lead").alias("last"), F.lit(0).cast("long").alias("units"))
+    by_last = Window.partitionBy("sku").orderBy("last")
+    windows = (daily_orders(orders).where("day IS NOT NULL").join(skus, "sku")
+               .select("sku", "days", F.inline(changes)).where("last <= days").unionByName(first)
+               .groupBy("sku", "days", "last").agg(F.sum("units").alias("change"))
+               .select("sku", F.sum("change").over(by_last).alias("units"),
+                       (F.coalesce(F.lead("last").over(by_last), F.col("days") + 1) - F.col("last")).alias("windows"))
+               .groupBy("sku", "units").agg(F.sum("windows").alias("windows")))
     every = Window.partitionBy("sku")
     counted = windows.select(
         "sku", "units", "windows", F.sum("windows").over(every).alias("all_windows"),

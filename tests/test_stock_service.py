@@ -50,6 +50,18 @@ def test_reorder_points_cover_the_stated_share_of_lead_times(spark):
     assert [(r.covered_pct, r.recommended_reorder_point) for r in none] == [(100.0, 0)] * 2
 
 
+def test_reorder_review_grows_with_orders_and_not_with_days(spark):
+    master = spark.createDataFrame([master_row("A", lead=3, reorder=4), master_row("B", lead=2)], PRODUCT_MASTER)
+    orders = spark.createDataFrame([order_row("1", "A", 4, d=0), order_row("2", "A", 5, d=2), order_row("3", "A", 1, d=9999)],
+                                   SKU_ORDERS)
+    review = service.reorder_point_review(master, orders, 99.98)
+    got = {r.sku: r for r in review.collect()}
+    # 9998 windows of three days: one needs 9 units, two need 5, one needs 1
+    assert abs(got["A"].covered_pct - 100 * 9995 / 9998) < 1e-9 and got["A"].recommended_reorder_point == 5
+    assert (got["B"].covered_pct, got["B"].recommended_reorder_point) == (100.0, 0)
+    assert "sequence(" not in review._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_counts_are_spread_evenly_and_return_at_their_interval(spark):
     queue = spark.createDataFrame(
         [(f"S{i}", "L", i, "Weekly" if i % 3 else "Monthly") for i in range(1, 60)],
