@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from opstally.plans import explore, explore_jobs, inventory_jobs, modelling_jobs
-from opstally.plans.modelling import required_columns_guard
+from opstally.plans.modelling import column_profile, required_columns_guard
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 WHOLE = re.compile(r"^[+-]?[0-9]+$")
@@ -78,6 +78,17 @@ def test_approximate_profile_within_five_percent(spark, sf001):
         assert abs(r["distinct_count_approx"] - e["distinct_count"]) <= 0.05 * e["distinct_count"]
 
 
+def test_profile_counts_each_column_by_itself(spark):
+    df = spark.createDataFrame([("a", 1.0, None), ("A", float("nan"), None), (None, float("nan"), None), ("a", None, None)],
+                               "s string, d double, n int")
+    profile = column_profile(df)
+    assert [tuple(r) for r in profile.collect()] == [
+        (1, "s", "string", 1, 2, False), (2, "d", "double", 1, 2, False), (3, "n", "int", 4, 0, False)]
+    assert [(r.null_count, r.distinct_count) for r in column_profile(df.limit(0)).collect()] == [(0, 0)] * 3
+    # no copy of each row for every column
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_approximate_thresholds_within_rank_bound(spark, sf001):
     pos = inventory_jobs.sku_position_job(spark, sf001).collect()
     n = len(pos)
